@@ -7,9 +7,13 @@ tables it needs and composes operators from `groovelake.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from groovelake.operators import gold, validate
+from groovelake.operators import analytics, artists, gold, ml, quality, validate, versions
+from groovelake.session import ensure_checkpoint_dir
 from groovelake.sources import feeds
 
 
@@ -56,3 +60,272 @@ def popularity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instrumentalness_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.instrumentalness_summary(gold_base(spark, base_dir))
+
+
+# --------------------------------------------------------- current state ----
+
+def current_tracks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The current catalogue: the latest valid version of every track."""
+    return versions.latest_version(silver_tracks(spark, base_dir),
+                                   feeds.feed_files(spark, base_dir), "id", as_of)
+
+
+def current_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current artist table: the latest valid version of every artist."""
+    return versions.latest_version(silver_artists(spark, base_dir),
+                                   feeds.feed_files(spark, base_dir), "id")
+
+
+def track_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_tracks(spark, base_dir)
+
+
+def artist_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_artists(spark, base_dir)
+
+
+DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The catalogue as known from snapshots taken at or before `as_of`."""
+    return current_tracks(spark, base_dir, as_of)
+
+
+def track_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.history(silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir),
+                            ["popularity"])
+
+
+def artist_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.history(silver_artists(spark, base_dir), feeds.feed_files(spark, base_dir),
+                            ["followers", "popularity"])
+
+
+def popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.first_last_changes(silver_tracks(spark, base_dir),
+                                       feeds.feed_files(spark, base_dir), "popularity")
+
+
+def current_decade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = current_tracks(spark, base_dir)
+    return gold.decade_summary(analytics.with_decade(current))
+
+
+# --------------------------------------------------------------- quality ----
+
+def validation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.validation_audit(feeds.raw_tracks(spark, base_dir),
+                                    feeds.raw_artists(spark, base_dir))
+
+
+def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = {"track_feed": feeds.raw_tracks(spark, base_dir),
+              "artist_feed": feeds.raw_artists(spark, base_dir),
+              "feed_files": feeds.feed_files(spark, base_dir)}
+    frames = [quality.row_count(df, name) for name, df in tables.items()]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def release_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.value_range(silver_tracks(spark, base_dir), "release_date")
+
+
+def release_date_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.preview(silver_tracks(spark, base_dir), ["release_date"], 10)
+
+
+def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.delivery_audit(feeds.feed_files(spark, base_dir),
+                                  feeds.raw_tracks(spark, base_dir),
+                                  feeds.raw_artists(spark, base_dir))
+
+
+def cast_failures_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cast_failures_by_column(feeds.raw_tracks(spark, base_dir))
+
+
+def double_loaded_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.double_loaded_records(feeds.raw_tracks(spark, base_dir),
+                                         feeds.raw_artists(spark, base_dir))
+
+
+def repeated_track_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Repeats compare the text exactly as delivered, so the empty string is
+    # kept apart from NULL here.
+    raw = feeds.read_table(spark, feeds.table_path(base_dir, "track_feed"))
+    return quality.repeated_lines(raw)
+
+
+def header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.header_drift(feeds.feed_files(spark, base_dir))
+
+
+def feature_range_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.feature_range_report(silver_tracks(spark, base_dir))
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_deliveries(feeds.feed_files(spark, base_dir))
+
+
+def release_precision_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.release_precision_by_decade(silver_tracks(spark, base_dir))
+
+
+# ------------------------------------------------------------- analytics ----
+
+def top_tracks_per_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_tracks_per_decade(current_tracks(spark, base_dir))
+
+
+def popularity_percentile_in_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.popularity_percentile_in_decade(current_tracks(spark, base_dir))
+
+
+def yearly_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.yearly_popularity_trend(current_tracks(spark, base_dir))
+
+
+def explicit_share_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.explicit_share_rolling(current_tracks(spark, base_dir))
+
+
+def decade_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.decade_feature_profile(current_tracks(spark, base_dir))
+
+
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.feature_correlations(current_tracks(spark, base_dir))
+
+
+def key_mode_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.key_mode_distribution(current_tracks(spark, base_dir))
+
+
+def tempo_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.tempo_histogram(current_tracks(spark, base_dir))
+
+
+def duration_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.duration_outliers(current_tracks(spark, base_dir))
+
+
+def summary_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.summary_cube(gold_base(spark, base_dir))
+
+
+def instrumentalness_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.instrumentalness_pivot(gold_base(spark, base_dir))
+
+
+def _base_with_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = silver_tracks(spark, base_dir)
+    return analytics.with_decade(silver)
+
+
+def distinct_artists_per_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.distinct_artists_per_decade(_base_with_credits(spark, base_dir))
+
+
+def approx_distinct_artists_per_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_distinct_artists_per_decade(_base_with_credits(spark, base_dir))
+
+
+def popularity_median_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.popularity_median_by_decade(gold_base(spark, base_dir))
+
+
+def popularity_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.popularity_quantiles_approx(gold_base(spark, base_dir))
+
+
+def heavy_hitter_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.heavy_hitters(feeds.raw_tracks(spark, base_dir))
+
+
+def stratified_track_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    return analytics.stratified_track_sample(current_tracks(spark, base_dir), fraction, seed)
+
+
+# --------------------------------------------------------------- artists ----
+
+def track_artist_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.track_artist_credits(current_tracks(spark, base_dir))
+
+
+def main_artist_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.main_artist_summary(current_tracks(spark, base_dir))
+
+
+def artist_track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.artist_track_summary(current_tracks(spark, base_dir),
+                                        current_artists(spark, base_dir))
+
+
+def orphan_artist_refs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.orphan_artist_refs(current_tracks(spark, base_dir),
+                                      feeds.raw_artists(spark, base_dir))
+
+
+def artists_without_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.artists_without_tracks(current_tracks(spark, base_dir),
+                                          current_artists(spark, base_dir))
+
+
+def artist_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.artist_genres(current_artists(spark, base_dir))
+
+
+def genre_track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.genre_track_summary(current_tracks(spark, base_dir),
+                                       current_artists(spark, base_dir))
+
+
+def genre_decade_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.genre_decade_share(current_tracks(spark, base_dir),
+                                      current_artists(spark, base_dir))
+
+
+def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.genre_cooccurrence(current_artists(spark, base_dir))
+
+
+def followers_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.followers_band_summary(current_artists(spark, base_dir))
+
+
+def top_artists_by_followers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.top_artists_by_followers(current_artists(spark, base_dir))
+
+
+def artist_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.artist_name_conflicts(silver_artists(spark, base_dir))
+
+
+def near_duplicate_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.near_duplicate_tracks(current_tracks(spark, base_dir))
+
+
+def collab_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.collab_pairs(current_tracks(spark, base_dir))
+
+
+def collab_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return artists.collab_components(current_tracks(spark, base_dir))
+
+
+# -------------------------------------------------------------- modelling ----
+
+def audio_feature_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ml.audio_feature_clusters(current_tracks(spark, base_dir))
+
+
+def explicit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ml.explicit_classifier(current_tracks(spark, base_dir))
+
+
+def popularity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ml.popularity_regression(current_tracks(spark, base_dir))
