@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions import exprs as X
 from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY, Bands
+from groovelake.operators.validate import SILVER_TRACKS_SQL
 
 GOLD_BASE_COLUMNS = [
     "id", "file_id", "line_no", "release_date_clean", "popularity", "explicit",
@@ -92,3 +93,64 @@ GOLD_TABLES = {
     "popularity_summary": popularity_summary,
     "instrumentalness_summary": instrumentalness_summary,
 }
+
+
+# ------------------------------------------------------- reference SQL ----
+
+def sql_rounded_mean(x: str, scale: int) -> str:
+    """DuckDB: mean settled to 9 places, then rounded half away from zero;
+    NaN stays NaN."""
+    return (f"CASE WHEN isnan(avg({x})) THEN avg({x}) "
+            f"ELSE CAST(round(CAST(avg({x}) AS DECIMAL(38,9)), {scale}) AS DOUBLE) END")
+
+
+def sql_band(col: str, bands: Bands) -> str:
+    """DuckDB CASE expression giving the band label of `col`."""
+    whens = " ".join(f"WHEN CAST({col} AS DOUBLE) <= {float(e)} THEN '{lab}'"
+                     for e, lab in zip(bands.edges, bands.labels))
+    return f"CASE WHEN {col} IS NULL THEN '{bands.labels[0]}' {whens} ELSE '{bands.labels[-1]}' END"
+
+
+GOLD_BASE_SQL = f"""
+SELECT {", ".join(GOLD_BASE_COLUMNS)},
+       CAST(year(release_date_clean) AS INTEGER) AS release_year,
+       CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade,
+       duration_ms / CAST(60000 AS DOUBLE) AS duration_minutes
+FROM ({SILVER_TRACKS_SQL}) s
+WHERE release_date_clean >= DATE '1920-01-01'
+"""
+
+DECADE_SUMMARY_SQL = f"""
+SELECT decade, count(*) AS total_tracks, {sql_rounded_mean('popularity', 2)} AS average_popularity
+FROM ({GOLD_BASE_SQL}) b GROUP BY decade ORDER BY decade
+"""
+
+EXPLICIT_SUMMARY_SQL = f"""
+SELECT decade, total_tracks, total_explicit,
+       round(CAST(total_explicit AS DOUBLE) / total_tracks * 100, 2) AS explicit_percentage
+FROM (SELECT decade, count(*) AS total_tracks, CAST(sum(explicit) AS BIGINT) AS total_explicit
+      FROM ({GOLD_BASE_SQL}) b GROUP BY decade) t ORDER BY decade
+"""
+
+POPULARITY_SUMMARY_SQL = f"""
+SELECT {sql_band('popularity', POPULARITY)} AS popularity_bucket, count(*) AS total_tracks,
+       {sql_rounded_mean('danceability', 2)} AS avg_danceability,
+       {sql_rounded_mean('energy', 2)} AS avg_energy,
+       {sql_rounded_mean('tempo', 2)} AS avg_tempo,
+       {sql_rounded_mean('duration_minutes', 2)} AS avg_duration_minutes,
+       {sql_rounded_mean('valence', 2)} AS avg_valence,
+       {sql_rounded_mean('instrumentalness', 3)} AS avg_instrumentalness
+FROM ({GOLD_BASE_SQL}) b GROUP BY 1
+"""
+
+INSTRUMENTALNESS_SUMMARY_SQL = f"""
+SELECT decade, {sql_band('instrumentalness', INSTRUMENTALNESS)} AS instrumentalness_bucket,
+       count(*) AS total_tracks,
+       {sql_rounded_mean('popularity', 2)} AS avg_popularity,
+       {sql_rounded_mean('energy', 2)} AS avg_energy,
+       {sql_rounded_mean('valence', 2)} AS avg_valence,
+       {sql_rounded_mean('instrumentalness', 2)} AS avg_instrumentalness,
+       {sql_rounded_mean('danceability', 2)} AS avg_danceability,
+       {sql_rounded_mean('duration_minutes', 2)} AS avg_duration_minutes
+FROM ({GOLD_BASE_SQL}) b GROUP BY 1, 2
+"""

@@ -7,4 +7,16 @@ names (track_feed, artist_feed, feed_files).
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from groovelake.operators import gold, validate
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_tracks": validate.SILVER_TRACKS_SQL,
+    "track_rejects": validate.TRACK_REJECTS_SQL,
+    "silver_artists": validate.SILVER_ARTISTS_SQL,
+    "artist_rejects": validate.ARTIST_REJECTS_SQL,
+    "gold_base": gold.GOLD_BASE_SQL,
+    "decade_summary": gold.DECADE_SUMMARY_SQL,
+    "explicit_summary": gold.EXPLICIT_SUMMARY_SQL,
+    "popularity_summary": gold.POPULARITY_SUMMARY_SQL,
+    "instrumentalness_summary": gold.INSTRUMENTALNESS_SUMMARY_SQL,
+}
