@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from groovelake.functions import exprs as X
 from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY
-from groovelake.operators.gold import released_since
+from groovelake.operators.gold import GOLD_BASE_SQL, released_since, sql_band, sql_rounded_mean
 from groovelake.operators.joins import join_dimension
-from groovelake.operators.validate import AUDIO_FEATURES
+from groovelake.operators.validate import AUDIO_FEATURES, SILVER_TRACKS_SQL
+from groovelake.operators.versions import TRACK_LATEST_VERSION_SQL
 
 
 def with_decade(df: DataFrame, min_year: int = 1920) -> DataFrame:
@@ -243,3 +244,119 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
 def stratified_track_sample(current: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About `fraction` of the current tracks of every decade."""
     return bernoulli_sample(with_decade(current), "id", fraction, seed).select("id", "decade")
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements over the current catalogue, using plain window functions
+# and exact aggregates.
+
+def sql_parse_list(col: str) -> str:
+    """DuckDB list of the items of a list literal."""
+    pattern = "'[^']*'|\"[^\"]*\""
+    return (f"list_transform(regexp_extract_all(coalesce({col}, ''), '{pattern.replace(chr(39), chr(39) * 2)}'), "
+            f"lambda item: substring(item, 2, length(item) - 2))")
+
+
+_CURRENT = f"({TRACK_LATEST_VERSION_SQL})"
+_DATED = f"""(SELECT *, CAST(year(release_date_clean) AS INTEGER) AS release_year,
+       CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade
+FROM {_CURRENT} c WHERE release_date_clean >= DATE '1920-01-01')"""
+
+TOP_TRACKS_PER_DECADE_SQL = f"""
+SELECT decade, CAST(rk AS INTEGER) AS rank, id, name, popularity FROM (
+  SELECT *, row_number() OVER (PARTITION BY decade ORDER BY popularity DESC, id) AS rk
+  FROM {_DATED} d WHERE popularity IS NOT NULL) t WHERE rk <= 10
+"""
+
+POPULARITY_PERCENTILE_IN_DECADE_SQL = f"""
+SELECT id, decade, popularity,
+       percent_rank() OVER (PARTITION BY decade ORDER BY popularity) AS pct_rank
+FROM {_DATED} d WHERE popularity IS NOT NULL
+"""
+
+YEARLY_POPULARITY_TREND_SQL = f"""
+SELECT release_year, tracks, avg_popularity,
+       avg_popularity - lag(avg_popularity) OVER (ORDER BY release_year) AS prev_change,
+       avg(avg_popularity) OVER (ORDER BY release_year RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)
+         AS moving_avg_5y
+FROM (SELECT release_year, count(*) AS tracks, avg(popularity) AS avg_popularity
+      FROM {_DATED} d GROUP BY release_year) y
+"""
+
+EXPLICIT_SHARE_ROLLING_SQL = f"""
+SELECT release_year, tracks, explicit_tracks, explicit_tracks / tracks AS share,
+       sum(explicit_tracks) OVER w / sum(tracks) OVER w AS rolling_share_10y
+FROM (SELECT release_year, count(*) AS tracks, count(*) FILTER (WHERE explicit = 1) AS explicit_tracks
+      FROM {_DATED} d WHERE explicit IS NOT NULL GROUP BY release_year) y
+WINDOW w AS (ORDER BY release_year RANGE BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+DECADE_FEATURE_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT decade, '{f}' AS feature, count(v) AS n, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT decade, CASE WHEN NOT isnan({f}) THEN {f} END AS v FROM {_DATED} d) t GROUP BY decade
+""" for f in AUDIO_FEATURES)
+
+FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM (SELECT {a} AS x, {b} AS y FROM {_CURRENT} c
+      WHERE {a} IS NOT NULL AND NOT isnan({a}) AND {b} IS NOT NULL AND NOT isnan({b})) t
+""" for i, a in enumerate(AUDIO_FEATURES) for b in AUDIO_FEATURES[i + 1:])
+
+KEY_MODE_DISTRIBUTION_SQL = f"""
+SELECT key, mode, count(*) AS tracks,
+       round(count(*) / sum(count(*)) OVER (), 4) AS share
+FROM {_CURRENT} c GROUP BY key, mode
+"""
+
+TEMPO_HISTOGRAM_SQL = f"""
+SELECT decade, CAST(floor(tempo / 10) * 10 AS INTEGER) AS bin_start, count(*) AS tracks
+FROM {_DATED} d WHERE tempo > 0 AND NOT isnan(tempo) GROUP BY 1, 2
+"""
+
+DURATION_OUTLIERS_SQL = f"""
+WITH d AS (SELECT id, decade, duration_ms FROM {_DATED} x WHERE duration_ms IS NOT NULL),
+s AS (SELECT decade, avg(duration_ms) AS mu, stddev_samp(duration_ms) AS sd FROM d GROUP BY decade
+      HAVING count(*) >= 2 AND stddev_samp(duration_ms) > 0)
+SELECT id, d.decade, duration_ms, (duration_ms - mu) / sd AS z FROM d JOIN s USING (decade)
+WHERE abs((duration_ms - mu) / sd) > 3
+"""
+
+SUMMARY_CUBE_SQL = f"""
+SELECT decade, explicit, popularity_bucket,
+       CAST(GROUPING(decade, explicit, popularity_bucket) AS INTEGER) AS grouping_id,
+       count(*) AS total_tracks, {sql_rounded_mean('popularity', 2)} AS avg_popularity
+FROM (SELECT *, {sql_band('popularity', POPULARITY)} AS popularity_bucket FROM ({GOLD_BASE_SQL}) b) t
+GROUP BY CUBE (decade, explicit, popularity_bucket)
+"""
+
+INSTRUMENTALNESS_PIVOT_SQL = f"""
+SELECT decade, {", ".join(f"count(*) FILTER (WHERE band = '{lab}') AS {name}" for lab, name in zip(
+    INSTRUMENTALNESS.labels, ["mostly_vocal", "slightly_instrum", "balanced", "mostly_instrum", "instrumental"]))}
+FROM (SELECT decade, {sql_band('instrumentalness', INSTRUMENTALNESS)} AS band FROM ({GOLD_BASE_SQL}) b) t
+GROUP BY decade
+"""
+
+_SILVER_DATED_CREDITS = f"""(
+SELECT decade, i AS pos, ids[i] AS artist_id FROM (
+  SELECT CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade,
+         {sql_parse_list('id_artists')} AS ids
+  FROM ({SILVER_TRACKS_SQL}) s WHERE release_date_clean >= DATE '1920-01-01') t,
+  LATERAL generate_series(1, len(ids)) g(i))"""
+
+DISTINCT_ARTISTS_PER_DECADE_SQL = f"""
+SELECT decade, count(DISTINCT artist_id) AS credited_artists,
+       count(DISTINCT CASE WHEN pos = 1 THEN artist_id END) AS main_artists
+FROM {_SILVER_DATED_CREDITS} c GROUP BY decade
+"""
+
+POPULARITY_MEDIAN_BY_DECADE_SQL = f"""
+SELECT decade, count(*) AS n, median(popularity) AS median
+FROM ({GOLD_BASE_SQL}) b WHERE popularity IS NOT NULL GROUP BY decade
+"""
+
+CURRENT_DECADE_SUMMARY_SQL = f"""
+SELECT decade, count(*) AS total_tracks, {sql_rounded_mean('popularity', 2)} AS average_popularity
+FROM {_DATED} d GROUP BY decade
+"""

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groovelake.functions import exprs as X
-from groovelake.operators.analytics import with_decade
+from groovelake.operators.analytics import sql_parse_list, with_decade
+from groovelake.operators.gold import sql_rounded_mean
+from groovelake.operators.validate import SILVER_ARTISTS_SQL
+from groovelake.operators.versions import ARTIST_LATEST_VERSION_SQL, TRACK_LATEST_VERSION_SQL
 
 
 # ------------------------------------------------------------- credits ----
@@ -225,3 +228,98 @@ def collab_components(current: DataFrame, max_rounds: int = 100) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("artist_id"), F.col("label").alias("component_id"), "component_size")
+
+
+# ------------------------------------------------------- reference SQL ----
+
+_CURRENT = f"({TRACK_LATEST_VERSION_SQL})"
+_ARTISTS = f"({ARTIST_LATEST_VERSION_SQL})"
+
+TRACK_ARTIST_CREDITS_SQL = f"""
+SELECT id AS track_id, CAST(i AS INTEGER) AS position, ids[i] AS artist_id, names[i] AS artist_name
+FROM (SELECT id, {sql_parse_list('id_artists')} AS ids, {sql_parse_list('artists')} AS names
+      FROM {_CURRENT} c) t, LATERAL generate_series(1, len(ids)) g(i)
+"""
+
+_CREDITS = f"({TRACK_ARTIST_CREDITS_SQL})"
+_MAIN = f"""(SELECT *, {sql_parse_list('id_artists')}[1] AS main_artist_id FROM {_CURRENT} c)"""
+
+MAIN_ARTIST_SUMMARY_SQL = f"""
+SELECT main_artist_id AS artist_id, count(*) AS tracks,
+       {sql_rounded_mean('popularity', 2)} AS avg_popularity,
+       count(*) FILTER (WHERE explicit = 1) AS explicit_tracks,
+       CAST(min(year(release_date_clean)) AS INTEGER) AS first_year,
+       CAST(max(year(release_date_clean)) AS INTEGER) AS last_year
+FROM {_MAIN} m WHERE main_artist_id IS NOT NULL GROUP BY main_artist_id
+"""
+
+ARTIST_TRACK_SUMMARY_SQL = f"""
+WITH p AS (SELECT DISTINCT track_id, artist_id FROM {_CREDITS} c),
+t AS (SELECT p.artist_id, count(*) AS tracks, {sql_rounded_mean('c.popularity', 2)} AS avg_track_popularity
+      FROM p JOIN {_CURRENT} c ON c.id = p.track_id GROUP BY p.artist_id)
+SELECT t.artist_id, a.name, a.followers, a.popularity AS artist_popularity, t.tracks,
+       t.avg_track_popularity
+FROM t LEFT JOIN {_ARTISTS} a ON a.id = t.artist_id
+"""
+
+ORPHAN_ARTIST_REFS_SQL = f"""
+SELECT artist_id, count(DISTINCT track_id) AS tracks FROM {_CREDITS} c
+WHERE artist_id NOT IN (SELECT id FROM artist_feed WHERE id IS NOT NULL)
+GROUP BY artist_id
+"""
+
+ARTISTS_WITHOUT_TRACKS_SQL = f"""
+SELECT id, name, followers FROM {_ARTISTS} a
+WHERE id NOT IN (SELECT artist_id FROM {_CREDITS} c WHERE artist_id IS NOT NULL)
+"""
+
+ARTIST_GENRES_SQL = f"""
+SELECT DISTINCT id AS artist_id, unnest({sql_parse_list('genres')}) AS genre FROM {_ARTISTS} a
+"""
+
+GENRE_TRACK_SUMMARY_SQL = f"""
+SELECT g.genre, count(DISTINCT m.id) AS tracks, {sql_rounded_mean('m.popularity', 2)} AS avg_popularity,
+       count(DISTINCT m.main_artist_id) AS artists
+FROM {_MAIN} m JOIN ({ARTIST_GENRES_SQL}) g ON g.artist_id = m.main_artist_id
+GROUP BY g.genre
+"""
+
+GENRE_DECADE_SHARE_SQL = f"""
+WITH d AS (SELECT *, CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade
+           FROM {_MAIN} m WHERE release_date_clean >= DATE '1920-01-01'),
+tot AS (SELECT decade, count(*) AS n FROM d GROUP BY decade)
+SELECT d.decade, g.genre, count(*) AS tracks, round(count(*) / any_value(tot.n), 4) AS share
+FROM d JOIN ({ARTIST_GENRES_SQL}) g ON g.artist_id = d.main_artist_id JOIN tot ON tot.decade = d.decade
+GROUP BY d.decade, g.genre
+"""
+
+GENRE_COOCCURRENCE_SQL = f"""
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS artists
+FROM ({ARTIST_GENRES_SQL}) a JOIN ({ARTIST_GENRES_SQL}) b
+  ON a.artist_id = b.artist_id AND a.genre < b.genre
+GROUP BY 1, 2
+"""
+
+FOLLOWERS_BAND_SUMMARY_SQL = f"""
+SELECT CAST(CASE WHEN followers >= 1 THEN length(CAST(followers AS VARCHAR)) - 1
+                 WHEN followers = 0 THEN -1 END AS INTEGER) AS band,
+       count(*) AS artists, {sql_rounded_mean('popularity', 2)} AS avg_popularity
+FROM {_ARTISTS} a GROUP BY 1
+"""
+
+TOP_ARTISTS_BY_FOLLOWERS_SQL = f"""
+SELECT CAST(rk AS INTEGER) AS rank, id, name, followers FROM (
+  SELECT *, row_number() OVER (ORDER BY followers DESC, id) AS rk
+  FROM {_ARTISTS} a WHERE followers IS NOT NULL) t WHERE rk <= 100
+"""
+
+ARTIST_NAME_CONFLICTS_SQL = f"""
+SELECT id, count(DISTINCT name) AS names, count(DISTINCT lower(trim(name))) = 1 AS case_only
+FROM ({SILVER_ARTISTS_SQL}) s WHERE name IS NOT NULL GROUP BY id HAVING count(DISTINCT name) >= 2
+"""
+
+COLLAB_PAIRS_SQL = f"""
+SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(DISTINCT a.track_id) AS tracks
+FROM {_CREDITS} a JOIN {_CREDITS} b ON a.track_id = b.track_id AND a.artist_id < b.artist_id
+GROUP BY 1, 2
+"""

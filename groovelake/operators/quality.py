@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from groovelake.functions import exprs as X
 from groovelake.operators import validate as V
+from groovelake.operators.validate import (
+    CLASSIFIED_ARTISTS_SQL, CLASSIFIED_TRACKS_SQL, SILVER_TRACKS_SQL, TRACK_TYPES, sql_typed)
 from groovelake.sources.feeds import ARTIST_COLUMNS, TRACK_COLUMNS
 
 
@@ -186,3 +188,92 @@ def release_precision_by_decade(silver: DataFrame) -> DataFrame:
                  F.count_if(n == 7).alias("year_month"),
                  F.count_if(n == 10).alias("full_date"),
                  F.count(F.lit(1)).alias("total")))
+
+
+# ------------------------------------------------------- reference SQL ----
+
+VALIDATION_AUDIT_SQL = f"""
+SELECT 'track_feed' AS table_name, count(*) AS raw_rows,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS valid_rows,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS removed_rows
+FROM ({CLASSIFIED_TRACKS_SQL}) t
+UNION ALL
+SELECT 'artist_feed', count(*), count(*) FILTER (WHERE reject_reason IS NULL),
+       count(*) FILTER (WHERE reject_reason IS NOT NULL)
+FROM ({CLASSIFIED_ARTISTS_SQL}) a
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'track_feed' AS table_name, count(*) AS rows FROM track_feed
+UNION ALL SELECT 'artist_feed', count(*) FROM artist_feed
+UNION ALL SELECT 'feed_files', count(*) FROM feed_files
+"""
+
+RELEASE_DATE_RANGE_SQL = f"""
+SELECT min(release_date) AS min_value, max(release_date) AS max_value FROM ({SILVER_TRACKS_SQL}) s
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT file_id, 'tracks' AS entity, count(*) AS records,
+         count(*) FILTER (WHERE reject_reason IS NULL) AS valid
+  FROM ({CLASSIFIED_TRACKS_SQL}) t GROUP BY file_id
+  UNION ALL
+  SELECT file_id, 'artists', count(*), count(*) FILTER (WHERE reject_reason IS NULL)
+  FROM ({CLASSIFIED_ARTISTS_SQL}) a GROUP BY file_id)
+SELECT f.file_id, f.entity, f.file_name, coalesce(c.records, 0) AS records,
+       coalesce(c.valid, 0) AS valid_records,
+       coalesce(c.records, 0) - coalesce(c.valid, 0) AS rejected_records, f.declared_rows,
+       CASE WHEN f.declared_rows IS NOT NULL THEN f.declared_rows <> coalesce(c.records, 0) END
+         AS count_mismatch
+FROM feed_files f LEFT JOIN c ON c.file_id = f.file_id AND c.entity = f.entity
+"""
+
+CAST_FAILURES_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND "
+    f"{sql_typed(c, t)} IS NULL) AS failures FROM ({CLASSIFIED_TRACKS_SQL}) t "
+    f"WHERE reject_reason IS NULL OR reject_reason = 'bad_cast'"
+    for c, t in TRACK_TYPES.items())
+
+DOUBLE_LOADED_RECORDS_SQL = """
+SELECT 'tracks' AS entity, file_id, line_no, count(*) AS copies FROM track_feed
+GROUP BY file_id, line_no HAVING count(*) > 1
+UNION ALL
+SELECT 'artists', file_id, line_no, count(*) FROM artist_feed
+GROUP BY file_id, line_no HAVING count(*) > 1
+"""
+
+REPEATED_TRACK_LINES_SQL = f"""
+SELECT file_id, min(line_no) AS first_line, id, count(DISTINCT line_no) AS lines
+FROM track_feed GROUP BY file_id, {", ".join(TRACK_COLUMNS)}
+HAVING count(DISTINCT line_no) >= 2
+"""
+
+_SQL_UNIT = " OR ".join(f"{c} < 0 OR {c} > 1 OR isnan({c})" for c in UNIT_FEATURES)
+FEATURE_RANGE_REPORT_SQL = f"""
+WITH s AS ({SILVER_TRACKS_SQL})
+SELECT 'popularity_range' AS rule, count(*) FILTER (WHERE popularity < 0 OR popularity > 100) AS violations FROM s
+UNION ALL SELECT 'unit_interval', count(*) FILTER (WHERE {_SQL_UNIT}) FROM s
+UNION ALL SELECT 'key_range', count(*) FILTER (WHERE key < 0 OR key > 11) FROM s
+UNION ALL SELECT 'mode_range', count(*) FILTER (WHERE mode NOT IN (0, 1)) FROM s
+UNION ALL SELECT 'tempo_positive', count(*) FILTER (WHERE tempo <= 0 OR isnan(tempo)) FROM s
+UNION ALL SELECT 'duration_positive', count(*) FILTER (WHERE duration_ms <= 0) FROM s
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT f.file_id, f.entity,
+       (epoch_us(f.delivered_at) - epoch_us(f.extracted_at)) / 3.6e9 AS lag_hours,
+       (SELECT count(*) FROM feed_files g WHERE g.entity = f.entity
+          AND g.extracted_at > f.extracted_at AND g.delivered_at < f.delivered_at) AS newer_snapshots
+FROM feed_files f
+WHERE (epoch_us(f.delivered_at) - epoch_us(f.extracted_at)) / 3.6e9 > 48
+"""
+
+RELEASE_PRECISION_BY_DECADE_SQL = f"""
+SELECT CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade,
+       count(*) FILTER (WHERE length(release_date) = 4) AS year_only,
+       count(*) FILTER (WHERE length(release_date) = 7) AS year_month,
+       count(*) FILTER (WHERE length(release_date) = 10) AS full_date,
+       count(*) AS total
+FROM ({SILVER_TRACKS_SQL}) s WHERE release_date_clean >= DATE '1920-01-01' GROUP BY 1
+"""

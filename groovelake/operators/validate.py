@@ -119,12 +119,12 @@ def artist_rejects(raw: DataFrame) -> DataFrame:
 # The same rules in DuckDB SQL over the landed tables, used by the tests as an
 # independent statement of what the silver split returns.
 
-def _sql_int(c: str, sql_type: str = "INTEGER") -> str:
+def sql_int(c: str, sql_type: str = "INTEGER") -> str:
     return f"try_cast(trunc(try_cast({c} AS DECIMAL(38,18))) AS {sql_type})"
 
 
-def _sql_typed(c: str, spark_type: str) -> str:
-    return f"try_cast({c} AS DOUBLE)" if spark_type == "double" else _sql_int(c)
+def sql_typed(c: str, spark_type: str) -> str:
+    return f"try_cast({c} AS DOUBLE)" if spark_type == "double" else sql_int(c)
 
 
 _SQL_SHAPE = "coalesce(regexp_full_match(release_date, '[0-9]{4}(-[0-9]{2}){0,2}'), false)"
@@ -137,7 +137,7 @@ RAW_TRACKS_SQL = ("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in TRACK
 CLASSIFIED_TRACKS_SQL = f"""
 SELECT *, CASE WHEN NOT shape_ok THEN 'bad_shape'
                WHEN d IS NULL OR year(d) < 1 THEN 'bad_calendar'
-               WHEN {" OR ".join(f"({c} IS NOT NULL AND {_sql_typed(c, t)} IS NULL)"
+               WHEN {" OR ".join(f"({c} IS NOT NULL AND {sql_typed(c, t)} IS NULL)"
                                  for c, t in TRACK_TYPES.items())} THEN 'bad_cast'
           END AS reject_reason
 FROM (SELECT *, {_SQL_SHAPE} AS shape_ok,
@@ -146,7 +146,7 @@ FROM (SELECT *, {_SQL_SHAPE} AS shape_ok,
 """
 
 SILVER_TRACKS_SQL = ("SELECT " + ", ".join(
-    _sql_typed(c, TRACK_TYPES[c]) + f" AS {c}" if c in TRACK_TYPES
+    sql_typed(c, TRACK_TYPES[c]) + f" AS {c}" if c in TRACK_TYPES
     else ("d AS release_date_clean" if c == "release_date_clean" else c)
     for c in SILVER_TRACK_COLUMNS) + f" FROM ({CLASSIFIED_TRACKS_SQL}) c WHERE reject_reason IS NULL")
 
@@ -158,15 +158,15 @@ RAW_ARTISTS_SQL = ("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in ARTI
 
 CLASSIFIED_ARTISTS_SQL = f"""
 SELECT *, CASE WHEN NOT coalesce(regexp_full_match(popularity, '[0-9]+'), false) THEN 'bad_popularity'
-               WHEN {_sql_int('popularity')} IS NULL
-                 OR (followers IS NOT NULL AND {_sql_int('followers', 'BIGINT')} IS NULL) THEN 'bad_cast'
+               WHEN {sql_int('popularity')} IS NULL
+                 OR (followers IS NOT NULL AND {sql_int('followers', 'BIGINT')} IS NULL) THEN 'bad_cast'
           END AS reject_reason
 FROM ({RAW_ARTISTS_SQL}) raw
 """
 
 SILVER_ARTISTS_SQL = f"""
-SELECT id, {_sql_int('followers', 'BIGINT')} AS followers, genres, name,
-       {_sql_int('popularity')} AS popularity, file_id, line_no
+SELECT id, {sql_int('followers', 'BIGINT')} AS followers, genres, name,
+       {sql_int('popularity')} AS popularity, file_id, line_no
 FROM ({CLASSIFIED_ARTISTS_SQL}) c WHERE reject_reason IS NULL
 """
 

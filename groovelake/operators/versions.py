@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groovelake.operators.joins import join_dimension
+from groovelake.operators.validate import (
+    SILVER_ARTIST_COLUMNS, SILVER_ARTISTS_SQL, SILVER_TRACK_COLUMNS, SILVER_TRACKS_SQL)
 
 VERSION_ORDER = ["extracted_at", "file_id", "line_no"]
 
@@ -90,3 +92,57 @@ def first_last_changes(silver: DataFrame, files: DataFrame, measure: str,
     last = F.col(f"last.hi.{measure}")
     return agg.select(key, first.alias(f"first_{measure}"), last.alias(f"last_{measure}"),
                       (last - first).alias("delta"), "files")
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of the same results, written with plain window functions.
+
+def sql_latest(silver_sql: str, columns: list[str], as_of: str | None = None) -> str:
+    files = "feed_files" if as_of is None else \
+        f"(SELECT * FROM feed_files WHERE extracted_at <= TIMESTAMPTZ '{as_of}')"
+    cols = ", ".join(f"v.{c}" for c in columns)
+    return f"""
+SELECT {cols}, v.extracted_at, n.versions FROM (
+  SELECT s.*, f.extracted_at,
+         row_number() OVER (PARTITION BY s.id ORDER BY f.extracted_at DESC, s.file_id DESC,
+                            s.line_no DESC) AS rn
+  FROM ({silver_sql}) s JOIN {files} f ON f.file_id = s.file_id) v
+JOIN (SELECT s.id, count(DISTINCT s.file_id) AS versions
+      FROM ({silver_sql}) s JOIN {files} f ON f.file_id = s.file_id GROUP BY s.id) n
+  ON n.id = v.id
+WHERE v.rn = 1
+"""
+
+
+def sql_history(silver_sql: str, measures: list[str]) -> str:
+    m = ", ".join(measures)
+    return f"""
+SELECT id, file_id, extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to, {m},
+       lead(extracted_at) OVER w IS NULL AS is_current
+FROM (SELECT p.*, f.extracted_at FROM (
+        SELECT id, file_id, line_no, {m},
+               row_number() OVER (PARTITION BY id, file_id ORDER BY line_no DESC) AS rn
+        FROM ({silver_sql}) s) p
+      JOIN feed_files f ON f.file_id = p.file_id WHERE p.rn = 1) v
+WINDOW w AS (PARTITION BY id ORDER BY extracted_at, file_id, line_no)
+"""
+
+
+TRACK_LATEST_VERSION_SQL = sql_latest(SILVER_TRACKS_SQL, SILVER_TRACK_COLUMNS)
+ARTIST_LATEST_VERSION_SQL = sql_latest(SILVER_ARTISTS_SQL, SILVER_ARTIST_COLUMNS)
+CATALOGUE_AS_OF_SQL = sql_latest(SILVER_TRACKS_SQL, SILVER_TRACK_COLUMNS, "2026-01-01 00:00:00+00")
+TRACK_HISTORY_SQL = sql_history(SILVER_TRACKS_SQL, ["popularity"])
+ARTIST_HISTORY_SQL = sql_history(SILVER_ARTISTS_SQL, ["followers", "popularity"])
+
+POPULARITY_CHANGES_SQL = f"""
+WITH v AS (SELECT s.id, s.file_id, s.line_no, s.popularity, f.extracted_at
+           FROM ({SILVER_TRACKS_SQL}) s JOIN feed_files f ON f.file_id = s.file_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at, file_id, line_no) AS a,
+             row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC, file_id DESC,
+                                line_no DESC) AS b FROM v),
+g AS (SELECT id, count(DISTINCT file_id) AS files FROM v GROUP BY id
+      HAVING count(DISTINCT file_id) >= 2)
+SELECT g.id, fr.popularity AS first_popularity, la.popularity AS last_popularity,
+       la.popularity - fr.popularity AS delta, g.files
+FROM g JOIN r fr ON fr.id = g.id AND fr.a = 1 JOIN r la ON la.id = g.id AND la.b = 1
+"""

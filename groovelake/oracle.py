@@ -7,7 +7,7 @@ names (track_feed, artist_feed, feed_files).
 
 from __future__ import annotations
 
-from groovelake.operators import gold, validate
+from groovelake.operators import analytics, artists, gold, quality, validate, versions
 
 ORACLE_SQL: dict[str, str] = {
     "silver_tracks": validate.SILVER_TRACKS_SQL,
@@ -19,4 +19,47 @@ ORACLE_SQL: dict[str, str] = {
     "explicit_summary": gold.EXPLICIT_SUMMARY_SQL,
     "popularity_summary": gold.POPULARITY_SUMMARY_SQL,
     "instrumentalness_summary": gold.INSTRUMENTALNESS_SUMMARY_SQL,
+    "track_latest_version": versions.TRACK_LATEST_VERSION_SQL,
+    "artist_latest_version": versions.ARTIST_LATEST_VERSION_SQL,
+    "catalogue_as_of": versions.CATALOGUE_AS_OF_SQL,
+    "track_history": versions.TRACK_HISTORY_SQL,
+    "artist_history": versions.ARTIST_HISTORY_SQL,
+    "popularity_changes": versions.POPULARITY_CHANGES_SQL,
+    "current_decade_summary": analytics.CURRENT_DECADE_SUMMARY_SQL,
+    "validation_audit": quality.VALIDATION_AUDIT_SQL,
+    "table_row_counts": quality.TABLE_ROW_COUNTS_SQL,
+    "release_date_range": quality.RELEASE_DATE_RANGE_SQL,
+    "delivery_audit": quality.DELIVERY_AUDIT_SQL,
+    "cast_failures_by_column": quality.CAST_FAILURES_BY_COLUMN_SQL,
+    "double_loaded_records": quality.DOUBLE_LOADED_RECORDS_SQL,
+    "repeated_track_lines": quality.REPEATED_TRACK_LINES_SQL,
+    "feature_range_report": quality.FEATURE_RANGE_REPORT_SQL,
+    "late_deliveries": quality.LATE_DELIVERIES_SQL,
+    "release_precision_by_decade": quality.RELEASE_PRECISION_BY_DECADE_SQL,
+    "top_tracks_per_decade": analytics.TOP_TRACKS_PER_DECADE_SQL,
+    "popularity_percentile_in_decade": analytics.POPULARITY_PERCENTILE_IN_DECADE_SQL,
+    "yearly_popularity_trend": analytics.YEARLY_POPULARITY_TREND_SQL,
+    "explicit_share_rolling": analytics.EXPLICIT_SHARE_ROLLING_SQL,
+    "decade_feature_profile": analytics.DECADE_FEATURE_PROFILE_SQL,
+    "feature_correlations": analytics.FEATURE_CORRELATIONS_SQL,
+    "key_mode_distribution": analytics.KEY_MODE_DISTRIBUTION_SQL,
+    "tempo_histogram": analytics.TEMPO_HISTOGRAM_SQL,
+    "duration_outliers": analytics.DURATION_OUTLIERS_SQL,
+    "summary_cube": analytics.SUMMARY_CUBE_SQL,
+    "instrumentalness_pivot": analytics.INSTRUMENTALNESS_PIVOT_SQL,
+    "distinct_artists_per_decade": analytics.DISTINCT_ARTISTS_PER_DECADE_SQL,
+    "popularity_median_by_decade": analytics.POPULARITY_MEDIAN_BY_DECADE_SQL,
+    "track_artist_credits": artists.TRACK_ARTIST_CREDITS_SQL,
+    "main_artist_summary": artists.MAIN_ARTIST_SUMMARY_SQL,
+    "artist_track_summary": artists.ARTIST_TRACK_SUMMARY_SQL,
+    "orphan_artist_refs": artists.ORPHAN_ARTIST_REFS_SQL,
+    "artists_without_tracks": artists.ARTISTS_WITHOUT_TRACKS_SQL,
+    "artist_genres": artists.ARTIST_GENRES_SQL,
+    "genre_track_summary": artists.GENRE_TRACK_SUMMARY_SQL,
+    "genre_decade_share": artists.GENRE_DECADE_SHARE_SQL,
+    "genre_cooccurrence": artists.GENRE_COOCCURRENCE_SQL,
+    "followers_band_summary": artists.FOLLOWERS_BAND_SUMMARY_SQL,
+    "top_artists_by_followers": artists.TOP_ARTISTS_BY_FOLLOWERS_SQL,
+    "artist_name_conflicts": artists.ARTIST_NAME_CONFLICTS_SQL,
+    "collab_pairs": artists.COLLAB_PAIRS_SQL,
 }
