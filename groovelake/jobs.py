@@ -13,8 +13,9 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.operators import analytics, artists, gold, ml, quality, validate, versions
-from groovelake.session import ensure_checkpoint_dir
-from groovelake.sources import feeds
+from groovelake.plans import incremental, refresh
+from groovelake.session import ensure_checkpoint_dir, scratch_path
+from groovelake.sources import csv_deliveries, feeds
 
 
 # ---------------------------------------------------------------- silver ----
@@ -329,3 +330,45 @@ def explicit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def popularity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.popularity_regression(current_tracks(spark, base_dir))
+
+
+# ------------------------------------------------------ writes and loads ----
+
+def medallion_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild silver tracks, rejects and the four gold tables; rows per table."""
+    out_dir = out_dir or scratch_path(spark, "medallion")
+    return refresh.refresh(spark, feeds.raw_tracks(spark, base_dir), out_dir)
+
+
+def medallion_refresh_with_artists(spark: SparkSession, base_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    """The full refresh with artists requested."""
+    out_dir = out_dir or scratch_path(spark, "medallion")
+    return refresh.refresh(spark, feeds.raw_tracks(spark, base_dir), out_dir,
+                           raw_artists=feeds.raw_artists(spark, base_dir))
+
+
+def csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write track deliveries as CSV files and read them back by header name."""
+    out_dir = out_dir or scratch_path(spark, "csv-deliveries")
+    raw = feeds.read_table(spark, feeds.table_path(base_dir, "track_feed"))
+    csv_deliveries.write_deliveries(raw, feeds.feed_files(spark, base_dir), "tracks",
+                                    feeds.TRACK_COLUMNS, out_dir)
+    return csv_deliveries.read_deliveries(spark, out_dir, feeds.TRACK_COLUMNS)
+
+
+def csv_scan_inferred(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Track CSV deliveries read by header name with column types inferred
+    from the values, as the first silver step of the catalogue once did."""
+    text = csv_roundtrip(spark, base_dir, out_dir)
+    return csv_deliveries.infer_types(text, feeds.TRACK_COLUMNS)
+
+
+def incremental_silver_tracks(spark: SparkSession, base_dir: str, target: str | None = None,
+                              files_per_run: int | None = 1) -> DataFrame:
+    """Load pending track files into silver run by run; the committed silver."""
+    ensure_checkpoint_dir(spark)
+    target = target or scratch_path(spark, "incremental")
+    incremental.load_all(spark, feeds.raw_tracks(spark, base_dir),
+                         feeds.feed_files(spark, base_dir), target, files_per_run)
+    return incremental.committed_silver(spark, target)

@@ -8,6 +8,8 @@ names (track_feed, artist_feed, feed_files).
 from __future__ import annotations
 
 from groovelake.operators import analytics, artists, gold, quality, validate, versions
+from groovelake.plans import refresh
+from groovelake.sources import csv_deliveries
 
 ORACLE_SQL: dict[str, str] = {
     "silver_tracks": validate.SILVER_TRACKS_SQL,
@@ -62,4 +64,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_artists_by_followers": artists.TOP_ARTISTS_BY_FOLLOWERS_SQL,
     "artist_name_conflicts": artists.ARTIST_NAME_CONFLICTS_SQL,
     "collab_pairs": artists.COLLAB_PAIRS_SQL,
+    "medallion_refresh": refresh.MEDALLION_REFRESH_SQL,
+    "medallion_refresh_with_artists": refresh.MEDALLION_REFRESH_WITH_ARTISTS_SQL,
+    "csv_roundtrip": csv_deliveries.CSV_ROUNDTRIP_SQL,
+    "incremental_silver_tracks": validate.SILVER_TRACKS_SQL,
 }
