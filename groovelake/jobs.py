@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groovelake.operators import analytics, artists, gold, ml, quality, validate, versions
+from groovelake.operators import analytics, artists, gold, ml, neighbors, quality, validate, versions
 from groovelake.plans import incremental, refresh
 from groovelake.session import ensure_checkpoint_dir, scratch_path
 from groovelake.sources import csv_deliveries, feeds
@@ -372,3 +372,9 @@ def incremental_silver_tracks(spark: SparkSession, base_dir: str, target: str |
     incremental.load_all(spark, feeds.raw_tracks(spark, base_dir),
                          feeds.feed_files(spark, base_dir), target, files_per_run)
     return incremental.committed_silver(spark, target)
+
+
+def similar_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar current tracks of every track by audio features."""
+    ensure_checkpoint_dir(spark)
+    return neighbors.nearest_neighbours(current_tracks(spark, base_dir), "id", k=5)
