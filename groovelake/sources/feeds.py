@@ -45,12 +45,17 @@ def empty_as_null(column: str) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c).alias(column)
 
 
-def _raw(spark: SparkSession, base_dir: str, table: str, text_columns: list[str]) -> DataFrame:
-    df = read_table(spark, table_path(base_dir, table))
+def normalize_raw(df: DataFrame, text_columns: list[str]) -> DataFrame:
+    """Raw records as the jobs expect them: text columns with empty text as
+    NULL, then the loader columns as bigint."""
     return df.select(*[empty_as_null(c) for c in text_columns],
                      *[F.col(c).cast("bigint").alias(c) for c in LOADER_COLUMNS])
 
 
+def _raw(spark: SparkSession, base_dir: str, table: str, text_columns: list[str]) -> DataFrame:
+    return normalize_raw(read_table(spark, table_path(base_dir, table)), text_columns)
+
+
 def raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every track record as text, empty fields as NULL, plus loader columns."""
     return _raw(spark, base_dir, "track_feed", TRACK_COLUMNS)
