@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive query execution
 # (partition coalescing and skew-join splitting at run time).
@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "groovelake",
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # In local mode every task runs inside the driver's heap.
+    settings["spark.driver.memory"] = "12g"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -66,3 +68,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Cut the lineage of `df`: write it once as Parquet under the shared
+    checkpoint folder and return a frame reading it back. Unlike
+    `DataFrame.checkpoint`, the plan is computed a single time, and the
+    stored copy survives the loss of any executor."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
