@@ -82,7 +82,7 @@ def test_similar_tracks_recall_and_exact_distances(current):
     res = neighbors.nearest_neighbours(current, "id", k=5).collect()
     pts = neighbors.feature_vectors(current, "id").collect()
     ids = [p["id"] for p in pts]
-    z = np.array([p["z"] for p in pts])
+    z = np.array([[p[f"z{i}"] for i in range(len(AUDIO_FEATURES))] for p in pts])
     pos = {v: i for i, v in enumerate(ids)}
     d = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
