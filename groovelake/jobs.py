@@ -12,6 +12,8 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groovelake.functions import exprs as X
+from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY
 from groovelake.operators import analytics, artists, gold, ml, neighbors, quality, validate, versions
 from groovelake.plans import incremental, refresh
 from groovelake.session import ensure_checkpoint_dir, scratch_path
@@ -378,3 +380,137 @@ def similar_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most similar current tracks of every track by audio features."""
     ensure_checkpoint_dir(spark)
     return neighbors.nearest_neighbours(current_tracks(spark, base_dir), "id", k=5)
+
+
+# ----------------------------------------------------- single operators ----
+# Each building block of the silver and gold steps on its own, over every
+# raw or silver record: the record id and the columns the operator produces.
+
+def filter_date_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw track records whose release_date has the YYYY[-MM[-DD]] shape."""
+    raw = feeds.raw_tracks(spark, base_dir)
+    return raw.where(X.is_partial_date("release_date")).select("id", "release_date", "file_id", "line_no")
+
+
+def filter_digits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw artist records whose popularity is ASCII digits only."""
+    raw = feeds.raw_artists(spark, base_dir)
+    return raw.where(X.is_digits("popularity")).select("id", "popularity", "file_id", "line_no")
+
+
+def filter_min_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver tracks released in 1920 or later."""
+    return gold.released_since(silver_tracks(spark, base_dir)).select(
+        "id", "release_date_clean", "file_id", "line_no")
+
+
+def complete_partial_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The date each raw release_date stands for; NULL when it names none."""
+    raw = feeds.raw_tracks(spark, base_dir)
+    return raw.select("id", "release_date", X.complete_date("release_date").alias("release_date_clean"),
+                      "file_id", "line_no")
+
+
+def cast_track_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw track record typed by the silver contract (NULL where a
+    value does not convert)."""
+    raw = feeds.raw_tracks(spark, base_dir)
+    return raw.select("id", *[validate.typed(c, t).alias(c) for c, t in validate.TRACK_TYPES.items()],
+                      "file_id", "line_no")
+
+
+def cast_artist_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw artist record's followers and popularity typed."""
+    raw = feeds.raw_artists(spark, base_dir)
+    return raw.select("id", X.to_integral("followers", "bigint").alias("followers"),
+                      X.to_integral("popularity", "int").alias("popularity"), "file_id", "line_no")
+
+
+def release_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver_tracks(spark, base_dir).select(
+        "id", X.release_year("release_date_clean").alias("release_year"), "file_id", "line_no")
+
+
+def decade_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver_tracks(spark, base_dir).select(
+        "id", X.floor_to(X.release_year("release_date_clean"), 10).alias("decade"), "file_id", "line_no")
+
+
+def duration_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver_tracks(spark, base_dir).select(
+        "id", X.to_minutes("duration_ms").alias("duration_minutes"), "file_id", "line_no")
+
+
+def popularity_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold_base(spark, base_dir).select(
+        "id", "popularity", POPULARITY.label("popularity").alias("popularity_bucket"), "file_id", "line_no")
+
+
+def instrumentalness_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold_base(spark, base_dir).select(
+        "id", "instrumentalness", INSTRUMENTALNESS.label("instrumentalness").alias("instrumentalness_bucket"),
+        "file_id", "line_no")
+
+
+def band_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gold-base record's popularity and instrumentalness bands with
+    their ordinals (1 for the lowest band)."""
+    base = gold_base(spark, base_dir)
+    pop, ins = POPULARITY.label("popularity"), INSTRUMENTALNESS.label("instrumentalness")
+    return base.select("id", pop.alias("popularity_bucket"), POPULARITY.rank(pop).alias("popularity_rank"),
+                       ins.alias("instrumentalness_bucket"),
+                       INSTRUMENTALNESS.rank(ins).alias("instrumentalness_rank"), "file_id", "line_no")
+
+
+def parquet_overwrite(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write silver tracks twice over the same path and read the table back:
+    the second write replaces the first."""
+    out_dir = out_dir or scratch_path(spark, "overwrite")
+    for _ in range(2):
+        feeds.write_table(silver_tracks(spark, base_dir), out_dir)
+    return feeds.read_table(spark, out_dir)
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of the single-operator queries above.
+
+def _sql_rank(label_sql: str, labels: tuple[str, ...]) -> str:
+    whens = " ".join(f"WHEN '{lab}' THEN {i + 1}" for i, lab in enumerate(labels))
+    return f"CAST(CASE {label_sql} {whens} ELSE 1 END AS INTEGER)"
+
+
+_SHAPE_SQL = "coalesce(regexp_full_match(release_date, '[0-9]{4}(-[0-9]{2}){0,2}'), false)"
+_TYPED_SQL = ", ".join(f"{validate.sql_typed(c, t)} AS {c}" for c, t in validate.TRACK_TYPES.items())
+_POP_BAND_SQL = gold.sql_band("popularity", POPULARITY)
+_INS_BAND_SQL = gold.sql_band("instrumentalness", INSTRUMENTALNESS)
+
+OPERATOR_SQL = {
+    "filter_date_shape": f"SELECT id, release_date, file_id, line_no FROM ({validate.RAW_TRACKS_SQL}) r "
+                         f"WHERE {_SHAPE_SQL}",
+    "filter_digits": f"SELECT id, popularity, file_id, line_no FROM ({validate.RAW_ARTISTS_SQL}) r "
+                     "WHERE coalesce(regexp_full_match(popularity, '[0-9]+'), false)",
+    "filter_min_year": f"SELECT id, release_date_clean, file_id, line_no FROM ({validate.SILVER_TRACKS_SQL}) s "
+                       "WHERE release_date_clean >= DATE '1920-01-01'",
+    "complete_partial_date": "SELECT id, release_date, CASE WHEN year(d) >= 1 THEN d END AS release_date_clean, "
+                             f"file_id, line_no FROM ({validate.CLASSIFIED_TRACKS_SQL}) c",
+    "cast_track_columns": f"SELECT id, {_TYPED_SQL}, file_id, line_no FROM ({validate.RAW_TRACKS_SQL}) r",
+    "cast_artist_columns": f"SELECT id, {validate.sql_int('followers', 'BIGINT')} AS followers, "
+                           f"{validate.sql_int('popularity')} AS popularity, file_id, line_no "
+                           f"FROM ({validate.RAW_ARTISTS_SQL}) r",
+    "release_year": "SELECT id, CAST(year(release_date_clean) AS INTEGER) AS release_year, file_id, line_no "
+                    f"FROM ({validate.SILVER_TRACKS_SQL}) s",
+    "decade_bucket": "SELECT id, CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade, "
+                     f"file_id, line_no FROM ({validate.SILVER_TRACKS_SQL}) s",
+    "duration_minutes": "SELECT id, duration_ms / CAST(60000 AS DOUBLE) AS duration_minutes, file_id, line_no "
+                        f"FROM ({validate.SILVER_TRACKS_SQL}) s",
+    "popularity_bucket": f"SELECT id, popularity, {_POP_BAND_SQL} AS popularity_bucket, file_id, line_no "
+                         f"FROM ({gold.GOLD_BASE_SQL}) b",
+    "instrumentalness_bucket": f"SELECT id, instrumentalness, {_INS_BAND_SQL} AS instrumentalness_bucket, "
+                               f"file_id, line_no FROM ({gold.GOLD_BASE_SQL}) b",
+    "band_rank": f"SELECT id, {_POP_BAND_SQL} AS popularity_bucket, "
+                 f"{_sql_rank(_POP_BAND_SQL, POPULARITY.labels)} AS popularity_rank, "
+                 f"{_INS_BAND_SQL} AS instrumentalness_bucket, "
+                 f"{_sql_rank(_INS_BAND_SQL, INSTRUMENTALNESS.labels)} AS instrumentalness_rank, "
+                 f"file_id, line_no FROM ({gold.GOLD_BASE_SQL}) b",
+    "parquet_overwrite": validate.SILVER_TRACKS_SQL,
+}

@@ -7,6 +7,7 @@ names (track_feed, artist_feed, feed_files).
 
 from __future__ import annotations
 
+from groovelake import jobs
 from groovelake.operators import analytics, artists, gold, quality, validate, versions
 from groovelake.plans import refresh
 from groovelake.sources import csv_deliveries
@@ -68,4 +69,5 @@ ORACLE_SQL: dict[str, str] = {
     "medallion_refresh_with_artists": refresh.MEDALLION_REFRESH_WITH_ARTISTS_SQL,
     "csv_roundtrip": csv_deliveries.CSV_ROUNDTRIP_SQL,
     "incremental_silver_tracks": validate.SILVER_TRACKS_SQL,
+    **jobs.OPERATOR_SQL,
 }
