@@ -158,7 +158,7 @@ def artist_name_conflicts(silver_artists: DataFrame) -> DataFrame:
     """Artists delivered under two or more distinct exact names, and whether
     the names differ only in case and surrounding space."""
     names = silver_artists.where(F.col("name").isNotNull()).select("id", "name").distinct()
-    folded = F.lower(F.trim(F.col("name")))
+    folded = _fold_name(F.col("name"))
     return (names.groupBy("id")
             .agg(F.count(F.lit(1)).alias("names"),
                  F.count_distinct(folded).alias("folded"))
@@ -166,6 +166,13 @@ def artist_name_conflicts(silver_artists: DataFrame) -> DataFrame:
             .select("id", "names", (F.col("folded") == 1).alias("case_only")))
 
 
+@F.pandas_udf(T.StringType())
+def _fold_name(names: pd.Series) -> pd.Series:
+    """Case folding and trimming of surrounding white space, with Python's
+    Unicode definitions of both."""
+    return names.str.casefold().str.strip()
+
+
 @F.pandas_udf(T.StringType())
 def _normalize_title(titles: pd.Series) -> pd.Series:
     """NFKC, case folding, trimming and single spaces, with Python's Unicode
