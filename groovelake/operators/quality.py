@@ -277,3 +277,15 @@ SELECT CAST(floor(year(release_date_clean) / 10) * 10 AS BIGINT) AS decade,
        count(*) AS total
 FROM ({SILVER_TRACKS_SQL}) s WHERE release_date_clean >= DATE '1920-01-01' GROUP BY 1
 """
+
+_SQL_CANON = ("CASE entity WHEN 'tracks' THEN [" + ", ".join(f"'{c}'" for c in TRACK_COLUMNS)
+              + "] WHEN 'artists' THEN [" + ", ".join(f"'{c}'" for c in ARTIST_COLUMNS) + "] END")
+
+HEADER_DRIFT_SQL = f"""
+SELECT file_id, entity,
+       list_sort(list_distinct(cols)) = list_sort(canon) AS same_columns,
+       list_filter(canon, lambda x, i: cols[i] IS DISTINCT FROM x)[1] AS first_moved
+FROM (SELECT file_id, entity, string_split(header, ',') AS cols, {_SQL_CANON} AS canon
+      FROM feed_files) f
+WHERE canon IS NOT NULL AND cols <> canon
+"""

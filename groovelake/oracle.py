@@ -37,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "double_loaded_records": quality.DOUBLE_LOADED_RECORDS_SQL,
     "repeated_track_lines": quality.REPEATED_TRACK_LINES_SQL,
     "feature_range_report": quality.FEATURE_RANGE_REPORT_SQL,
+    "header_drift": quality.HEADER_DRIFT_SQL,
     "late_deliveries": quality.LATE_DELIVERIES_SQL,
     "release_precision_by_decade": quality.RELEASE_PRECISION_BY_DECADE_SQL,
     "top_tracks_per_decade": analytics.TOP_TRACKS_PER_DECADE_SQL,

@@ -124,3 +124,16 @@ def test_where_on_release_year_reaches_scan(spark, workdir):
     plan = base._jdf.queryExecution().executedPlan().toString()
     assert "release_date_clean" in plan.split("PushedFilters")[1].split("]")[0]
     assert F is not None
+
+
+def test_header_drift_finds_moved_and_missing_columns(spark):
+    from groovelake.operators import quality
+    from groovelake.sources.feeds import ARTIST_COLUMNS
+    # Made-up manifest rows.
+    rows = [(1, "artists", ",".join(ARTIST_COLUMNS)),
+            (2, "artists", "id,genres,followers,name,popularity"),
+            (3, "artists", "id,followers,genres,name"),
+            (4, "artists", "id,followers,genres,name,popularity,extra")]
+    files = spark.createDataFrame(rows, "file_id bigint, entity string, header string")
+    got = {r.file_id: (r.same_columns, r.first_moved) for r in quality.header_drift(files).collect()}
+    assert got == {2: (True, "followers"), 3: (False, "popularity"), 4: (False, None)}
