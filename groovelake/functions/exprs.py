@@ -37,11 +37,9 @@ def complete_date(col: Column | str) -> Column:
     NULL when the text is not a partial date or names no real Gregorian day
     (2011-02-30, 1987-13, year 0000).
     """
-    c = _c(col)
-    padded = (F.when(F.length(c) == 4, F.concat(c, F.lit("-01-01")))
-              .when(F.length(c) == 7, F.concat(c, F.lit("-01")))
-              .otherwise(c))
-    as_date = F.when(is_partial_date(c), padded.try_cast("date"))
+    # Spark reads a partial date as its first day; the shape check keeps out
+    # the other notations that it would accept.
+    as_date = F.when(is_partial_date(col), _c(col).try_cast("date"))
     return F.when(F.year(as_date) >= 1, as_date)
 
 
@@ -49,17 +47,20 @@ def to_integral(col: Column | str, spark_type: str = "int") -> Column:
     """Decimal text to an integer type, fraction truncated ('42.0' is 42).
 
     NULL when the text is not a decimal number or its integer part overflows
-    the type. The decimal step keeps 18 fractional digits so truncation is
-    exact for any realistic input.
+    the type. The integer part is taken from the text, so a fraction of any
+    length is cut off exactly; only exponents and a bare fraction need the
+    decimal step.
     """
     c = _c(col)
-    return F.coalesce(c.try_cast(spark_type),
+    return F.coalesce(F.regexp_extract(c, r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z", 1).try_cast(spark_type),
                       c.try_cast("decimal(38,18)").try_cast(spark_type))
 
 
 def to_double(col: Column | str) -> Column:
-    """Text to double; 'NaN' reads as NaN, anything else unreadable as NULL."""
-    return _c(col).try_cast("double")
+    """Text to double; 'NaN' reads as NaN, anything else unreadable as NULL,
+    including numbers with a type suffix such as 0.5f."""
+    c = _c(col)
+    return F.when(~c.rlike(r"[0-9.][fFdD]\s*\z"), c.try_cast("double"))
 
 
 def cast_failed(raw: Column, typed: Column) -> Column:
@@ -123,10 +124,3 @@ def first_list_item(col: Column | str) -> Column:
     """The first item of a list literal (the main artist), NULL when none."""
     return F.get(parse_list_literal(col), 0)
 
-
-def normalized_title(col: Column | str) -> Column:
-    """Title under Unicode NFKC, case-folded, trimmed, inner white space
-    collapsed to one space. `lower` after NFKC equals case folding for the
-    letters titles use."""
-    c = F.lower(F.normalize(_c(col), F.lit("NFKC")))
-    return F.trim(F.regexp_replace(c, r"\s+", " "))

@@ -176,8 +176,9 @@ def instrumentalness_pivot(base: DataFrame) -> DataFrame:
 
 
 def credits_by_decade(base: DataFrame) -> DataFrame:
-    """(decade, position, artist_id) for every credit of the base rows."""
-    return base.select("decade", F.posexplode(X.parse_list_literal("id_artists"))
+    """(decade, position, artist_id) for every credit of the base rows; a row
+    without credits keeps its decade, with NULLs."""
+    return base.select("decade", F.posexplode_outer(X.parse_list_literal("id_artists"))
                        .alias("pos", "artist_id"))
 
 
@@ -348,7 +349,8 @@ SELECT decade, i AS pos, ids[i] AS artist_id FROM (
 DISTINCT_ARTISTS_PER_DECADE_SQL = f"""
 SELECT decade, count(DISTINCT artist_id) AS credited_artists,
        count(DISTINCT CASE WHEN pos = 1 THEN artist_id END) AS main_artists
-FROM {_SILVER_DATED_CREDITS} c GROUP BY decade
+FROM (SELECT DISTINCT decade FROM ({GOLD_BASE_SQL}) b) d LEFT JOIN {_SILVER_DATED_CREDITS} c USING (decade)
+GROUP BY decade
 """
 
 POPULARITY_MEDIAN_BY_DECADE_SQL = f"""

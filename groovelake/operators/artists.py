@@ -19,6 +19,7 @@ from groovelake.operators.analytics import sql_parse_list, with_decade
 from groovelake.operators.gold import sql_rounded_mean
 from groovelake.operators.validate import SILVER_ARTISTS_SQL
 from groovelake.operators.versions import ARTIST_LATEST_VERSION_SQL, TRACK_LATEST_VERSION_SQL
+from groovelake.operators.graph import connected_components
 from groovelake.session import materialize
 
 
@@ -207,33 +208,13 @@ def collab_pairs(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tracks")))
 
 
-def collab_components(current: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the co-credit graph, labelled by their
-    smallest artist id.
-
-    Min-label propagation over the edge list: each round every node takes the
-    smallest label among itself and its neighbours (a partial-aggregated
-    `min`, so a hub artist costs one row per task). The label table is
-    written to the shared checkpoint folder each round to cut the lineage;
-    the loop stops when no label changed, after at most the graph's diameter
-    rounds.
-    """
-    pairs = collab_pairs(current).select("artist_a", "artist_b")
-    edges = pairs.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst")).unionByName(
-        pairs.select(F.col("artist_b").alias("src"), F.col("artist_a").alias("dst")))
-    edges = materialize(edges, "collab-edges")
-    nodes = track_artist_credits(current).select(F.col("artist_id").alias("node")).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "collab-labels")
-    for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = materialize(labels.unionByName(offers).groupBy("node")
-                          .agg(F.min("label").alias("label")), "collab-labels")
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
+def collab_components(current: DataFrame) -> DataFrame:
+    """Connected components of the co-credit graph, labelled by their smallest
+    artist id. An artist without co-credits is a component alone."""
+    credited = track_artist_credits(current).select(F.col("artist_id").alias("node")).distinct()
+    linked = connected_components(collab_pairs(current), "artist_a", "artist_b")
+    labels = materialize(credited.join(linked, "node", "left")
+                         .select("node", F.coalesce("component", "node").alias("label")), "collab-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("artist_id"), F.col("label").alias("component_id"), "component_size")

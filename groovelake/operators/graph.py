@@ -28,11 +28,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct(), "component-edges")
     seen = _fingerprint(current)
     while True:
-        large = scratch.store(_large_star(current), "component-edges")
-        small = scratch.store(_small_star(large), "component-edges")
-        scratch.drop(current)
-        scratch.drop(large)
-        current, now = small, _fingerprint(small)
+        above, current = current, scratch.store(_small_star(_large_star(current)), "component-edges")
+        scratch.drop(above)
+        now = _fingerprint(current)
         if now == seen:
             break
         seen = now

@@ -89,10 +89,5 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, **options: str
     return reader.csv(path)
 
 
-# Quoting dialect of delivered CSV files: RFC 4180, quotes doubled inside
-# quoted fields, records may span lines.
-CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
-
-
 def string_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])

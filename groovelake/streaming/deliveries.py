@@ -220,7 +220,7 @@ def day_counts_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpo
         write_table(state, batch_path(state_root, batch_id))
         emitted_root = os.path.join(out_dir, "emitted")
         already = read_batches(spark, emitted_root, below=batch_id)
-        due = state.where(F.to_timestamp(F.date_add("day", 1)) + allowance <= F.col("clock"))
+        due = state.where(F.to_timestamp(F.date_add("day", 1)) + allowance < F.col("clock"))
         if already is not None:
             due = due.join(already.select("day"), "day", "left_anti")
         write_table(due.select("day", "on_time_records"), batch_path(emitted_root, batch_id))
