@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,17 @@ SPACE = "▁"
 # Weight of a piece: its score's rank, to this power below zero. Larger values
 # favour frequent pieces more; the penalty below one favours few pieces.
 SHARPNESS, PIECE_PENALTY = 1.0, 0.02
-MEMORY_WORDS = 200_000
-_BATCH_DOCS = 256
-# A space begins a word; a word without white space is cut after this many characters.
-_WORD = re.compile(r" ?[^ ]{1,64}| ")
+# Factor per character that keeps long words' weights within range.
+SCALE = 15.0
+MEMORY_WORDS = 100_000
+_BATCH_DOCS = 1000
+# A space or line end begins a word; a word without white space is cut after this many characters.
+_WORD = re.compile(r"[ \n]?[^ \n]{1,32}|[ \n]")
+
+
+def _extend(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Hashes of strings made longer by one character each."""
+    return mix(hashes * np.uint64(31) + characters.astype(np.uint64) + np.uint64(1))
 
 
 class PieceSampler:
@@ -54,57 +61,98 @@ class PieceSampler:
         self._byte_ids = [byte_ids[b] for b in range(256)]
         self._weights = PIECE_PENALTY / (1.0 + np.arange(size)) ** SHARPNESS
         self._longest = max(map(len, self._pieces))
+        hashes = {}
+        for piece, i in self._pieces.items():
+            h = np.zeros(1, np.uint64)
+            for c in piece:
+                h = _extend(h, np.array([ord(c)]))
+            hashes[int(h[0])] = i
+        self._hashes = np.array(sorted(hashes), np.uint64)
+        self._hash_ids = np.array([hashes[h] for h in sorted(hashes)], np.int64)
+        # Most substrings are no pieces; a look at 20 bits of the hash tells.
+        self._marks = np.zeros(1 << 20, bool)
+        self._marks[(self._hashes >> np.uint64(44)).astype(np.int64)] = True
         self._reset()
 
     def _reset(self) -> None:
         # A state is a position in a distinct word. Its draws are the entries
         # first[s] .. first[s + 1] - 1: running probability + s, previous state, piece.
         self._words: dict[str, int] = {}
-        self._first, self._sums = array("q", [0]), array("d")
-        self._back, self._ids = array("q"), array("q")
-
-    def _learn(self, word: str) -> int:
-        """Forward pass over a word; returns the state of its end."""
-        base, totals = len(self._first) - 1, [1.0]
-        self._first.append(len(self._sums))
-        for end in range(1, len(word) + 1):
-            weights, entries = [], []
-            for start in range(max(0, end - self._longest), end):
-                piece = self._pieces.get(word[start:end])
-                if piece is not None and totals[start]:
-                    weights.append(totals[start] * self._weights[piece])
-                    entries.append((base + start, piece))
-            if not entries:
-                weights, entries = [totals[end - 1] * 1e-4], [(base + end - 1, -1 - ord(word[end - 1]))]
-            total, run, state = sum(weights), 0.0, len(self._first) - 1
-            for w, (back, piece) in zip(weights, entries):
-                run += w
-                self._sums.append(state + min(run / total, 1.0))
-                self._back.append(back)
-                self._ids.append(piece)
-            self._sums[-1] = state + 1.0
-            totals.append(total)
-            self._first.append(len(self._sums))
-            if total < 1e-200:
-                totals = [t * 1e200 for t in totals]
-        self._words[word] = len(self._first) - 2
-        return self._words[word]
+        self._first, self._sums = np.zeros(1, np.int64), np.zeros(0)
+        self._back, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """All pieces in all words: end state, start state, piece and weight,
+        ordered by end state. Word k has states from its first character's
+        index plus k on."""
+        text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), sizes)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        start = np.arange(len(text)) + word
+        known = np.zeros(len(text), bool)
+        hashes, found = np.zeros(len(text), np.uint64), []
+        at = np.arange(len(text))
+        for size in range(1, self._longest + 1):
+            at = at[left[at] >= size]
+            if not len(at):
+                break
+            hashes[at] = _extend(hashes[at], text[at + size - 1])
+            may = at[self._marks[(hashes[at] >> np.uint64(44)).astype(np.int64)]]
+            place = np.minimum(np.searchsorted(self._hashes, hashes[may]), len(self._hashes) - 1)
+            hit = self._hashes[place] == hashes[may]
+            piece, may = self._hash_ids[place[hit]], may[hit]
+            found.append((start[may] + size, start[may], piece, self._weights[piece] * SCALE**size))
+            if size == 1:
+                known[may] = True
+        lone = np.flatnonzero(~known)
+        found.append((start[lone] + 1, start[lone], -1 - text[lone], np.full(len(lone), 1e-6 * SCALE)))
+        end, back, piece, weight = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(end, kind="stable")
+        return end[order], back[order], piece[order], weight[order]
+
+    def _learn(self, words: list[str]) -> None:
+        """Forward pass over new words, all of them one position at a time."""
+        end, back, piece, weight = self._edges(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        firsts = np.cumsum(sizes + 1) - sizes - 1
+        states = int(sizes.sum()) + len(words)
+        position = np.arange(states) - np.repeat(firsts, sizes + 1)
+        totals = (position == 0).astype(np.float64)
+        turn = np.argsort(position[end], kind="stable")
+        cuts = np.searchsorted(position[end][turn], np.arange(1, sizes.max() + 2))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            e = turn[a:b]
+            weight[e] *= totals[back[e]]
+            heads = np.flatnonzero(np.concatenate([[True], end[e][1:] != end[e][:-1]]))
+            totals[end[e][heads]] = np.add.reduceat(weight[e], heads)
+        counts = np.bincount(end, minlength=states)
+        begins = np.cumsum(counts) - counts
+        share = np.cumsum(weight / totals[end])
+        before = np.concatenate([[0.0], share])[begins]
+        base = len(self._first) - 1
+        sums = base + end + np.clip(share - before[end], 0.0, 1.0)
+        last = (begins + counts - 1)[counts > 0]
+        sums[last] = base + end[last] + 1.0
+        self._first = np.concatenate([self._first, len(self._sums) + np.cumsum(counts)])
+        self._sums, self._ids = np.concatenate([self._sums, sums]), np.concatenate([self._ids, piece])
+        self._back = np.concatenate([self._back, base + back])
+        self._words.update(zip(words, (base + firsts + sizes).tolist()))
 
     def encode(self, texts: list[str], keys: np.ndarray, seed: int) -> list[np.ndarray]:
         """One sampled segmentation per text, as piece ids."""
         if len(self._words) > MEMORY_WORDS:
             self._reset()
-        ends, owner = [], []
-        for k, text in enumerate(texts):
-            words = _WORD.findall(text) if "\n" not in text else [w for w in re.findall(r"[ \n]?[^ \n]{1,64}|[ \n]", text)]
-            ends += [self._words.get(w) or self._learn(w) for w in words]
-            owner.append(len(words))
-        state = np.array(ends, dtype=np.int64)
+        words = [_WORD.findall(text) for text in texts]
+        owner = np.array([len(w) for w in words])
+        new = set(chain.from_iterable(words)).difference(self._words)
+        if new:
+            self._learn(sorted(new))
+        state = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), np.int64, owner.sum())
         doc = np.repeat(np.arange(len(texts)), owner)
         place = np.arange(len(state)) - np.repeat(np.cumsum(owner) - owner, owner)
         random = mix(mix(keys.astype(np.uint64) + np.uint64(seed))[doc] + place.astype(np.uint64))
-        sums = np.frombuffer(self._sums) if self._sums else np.zeros(0)
-        back, ids, first = (np.frombuffer(x or bytes(8), dtype=np.int64) for x in (self._back, self._ids, self._first))
+        sums, back, ids, first = self._sums, self._back, self._ids, self._first
         at, drawn, order, step = np.arange(len(state)), [], [], 0
         while len(at):
             random = mix(random + np.uint64(0x9E3779B97F4A7C15))
