@@ -127,7 +127,8 @@ def _decode_blocks(words: list[np.ndarray], length: int) -> np.ndarray:
         two, one = model.guesses()
         sums = np.cumsum(model.counts, axis=0)
         part = span // sums[-1, 0]  # all blocks have counted as many ids
-        symbol = (sums <= (code - low) // part).sum(axis=0)
+        # A damaged block can point past the last symbol; its checksum tells later.
+        symbol = np.minimum((sums <= (code - low) // part).sum(axis=0), _SYMBOLS - 1)
         own = model.counts[symbol, rows]
         low, span = low + part * (sums[symbol, rows] - own), part * own
         settle()

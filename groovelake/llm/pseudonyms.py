@@ -114,7 +114,9 @@ def pseudonymise(docs: DataFrame, key: str = "groovelake", counted: str | None =
     they are. `key` selects the permutation: pass a secret of your own.
     `counted` names a column to add with the number of values replaced."""
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    found = docs.withColumn("text", F.struct("text", F.regexp_extract_all("text", F.lit(ANY), 0).alias("values")))
+    # Every pattern needs a digit or an @, so most texts end at this short look.
+    values = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), 0))
+    found = docs.withColumn("text", F.struct("text", values.alias("values")))
     gaps = F.split(F.col("text.text"), ANY, -1)
     new = F.array_join(F.zip_with(gaps, F.transform("text.values", lambda v: pseudonym(v, key)),
                                   lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")

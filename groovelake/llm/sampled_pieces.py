@@ -27,9 +27,9 @@ from groovelake.llm.shingles import mix
 SPACE = "▁"
 # Weight of a piece: its score's rank, to this power below zero. Larger values
 # favour frequent pieces more; the penalty below one favours few pieces.
-SHARPNESS, PIECE_PENALTY = 1.0, 0.02
+SHARPNESS, PIECE_PENALTY = 0.25, 0.3
 # Factor per character that keeps long words' weights within range.
-SCALE = 15.0
+SCALE = 8.0
 MEMORY_WORDS = 100_000
 _BATCH_DOCS = 1000
 # A space or line end begins a word; a word without white space is cut after this many characters.

@@ -41,7 +41,8 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     text, with `place` (candidate and neighbours) and `candidate`."""
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "place", "candidate", path)]
     where = F.col(f"`{path}`") if path in docs.columns else F.lit(None).cast("string")
-    return (docs.select(*kept, where.alias("path"), F.explode(F.regexp_extract_all("text", F.lit(_PLACE), 0)).alias("place"))
+    return (docs.select(*kept, where.alias("path"), F.explode(
+        F.when(F.col("text").rlike(CANDIDATE), F.regexp_extract_all("text", F.lit(_PLACE), 0))).alias("place"))
             .withColumn("candidate", F.regexp_extract("place", rf"(?<![A-Za-z0-9+/_@.-]){CANDIDATE}(?![\w@])", 0)))
 
 
