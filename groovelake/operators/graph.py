@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Alternating large-star and small-star steps: each step points a node's
     neighbours at the smallest node it knows, so chains halve and the number
     of rounds grows with the logarithm of the graph's diameter. The loop ends
-    only when the edges no longer change, whatever their number of rounds. A
+    only when the edges form stars, whatever their number of rounds. A
     hub's smallest neighbour is a partial aggregate, and the join that follows
     lets adaptive execution split the hub's partition. Edges with a null end
     and loops are ignored.
@@ -26,23 +26,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
         .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v")))
         .distinct(), "component-edges")
-    seen = _fingerprint(current)
-    while True:
+    while not _is_star_forest(current):
         above, current = current, scratch.store(_small_star(_large_star(current)), "component-edges")
         scratch.drop(above)
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
-    # At the fixed point every edge leads from a node to its component's smallest node.
+    # Every edge now leads from a node to its component's smallest node.
     return (current.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("component")),
                                              F.struct(F.col("v").alias("node"), F.col("v").alias("component"))))
                            .alias("n")).select("n.*").distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Number of edges and an order-free checksum of them."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("down")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("down")))).alias("e"))
+    mixed = (ends.groupBy("e.node").agg(F.sum("e.down").alias("down"), F.count(F.lit(1)).alias("all"))
+             .where("down > 1 or (down = 1 and all > 1)"))
+    return mixed.isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
