@@ -57,8 +57,9 @@ def n_bands(threshold: float) -> int:
 
 def bitmap_bits(n: int) -> int:
     """Bitmap length for a set of n shingles: a power of two, so that a longer
-    bitmap folds onto a shorter one by OR of its halves."""
-    return max(64, 1 << (2 * n - 1).bit_length())
+    bitmap folds onto a shorter one by OR of its halves. At eight bits or more
+    per shingle few of them share a bit, which keeps the overlap bound tight."""
+    return max(64, 1 << (8 * n - 1).bit_length())
 
 
 def _signatures(width: int, threshold: float):
