@@ -47,8 +47,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Shared hashes over all hashes of two fingerprints; two empty ones are alike."""
-    x, y = F.col(f"{a}.hash"), F.col(f"{b}.hash")
+    """Shared hashes over all hashes of two fingerprints, given as columns of
+    hashes; two empty ones are alike."""
+    x, y = F.col(a), F.col(b)
     union = F.size(F.array_union(x, y))
     return F.when(union > 0, F.size(F.array_intersect(x, y)) / union).otherwise(1.0)
 
@@ -80,10 +81,10 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sent = join_dimension(docs, following(docs), "doc_id")
     sent = with_fingerprint(sent, "text", "next_print").select(
-        F.col("previous").alias("doc_id"), F.expr("substring(text, 1, need)").alias("tail"), "next_print")
+        F.col("previous").alias("doc_id"), F.expr("substring(text, 1, need)").alias("tail"), F.col("next_print.hash").alias("next_hashes"))
     both = docs.join(sent, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     both = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 3), tail)"))
     both = with_fingerprint(with_fingerprint(both, "text", "own"), "edited", "changed")
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("own").alias("fingerprint"),
-                       digest("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
-                       likeness("own", "next_print").alias("near_next"))
+                       digest("changed").alias("edited_fingerprint"), likeness("own.hash", "changed.hash").alias("near_edited"),
+                       likeness("own.hash", "next_hashes").alias("near_next"))
