@@ -45,8 +45,7 @@ def _points(docs: DataFrame, size: Column) -> DataFrame:
     content = F.xxhash64(text)
     low = content.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
     value = lambda x: F.least(F.greatest(x, F.lit(0)), F.lit((1 << VALUE_BITS) - 1)).cast("long") * (1 << HASH_BITS) + low
-    letters = F.length(F.translate(F.substring(text, 1, 4096), "aeiou", "")) / F.greatest(
-        F.length(F.substring(text, 1, 4096)), F.lit(1))
+    letters = F.length(F.translate(text, "aeiou", "")) / F.greatest(F.length(text), F.lit(1))
     return docs.select(
         F.col("doc_id"), size.cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         value(F.log2(F.length(text) + F.lit(1)) * 128).alias("by_length"), value(letters * 4095).alias("by_letters"),
