@@ -69,9 +69,9 @@ def following(docs: DataFrame) -> DataFrame:
     # One row per partition: its last document precedes the next partition's first.
     ends = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "third"), "doc_id").alias("last"))
     across = Window.orderBy("part")
-    final = ends.agg(F.max_by("last", "part").alias("final"))
-    links = ends.select("part", F.lag("last").over(across).alias("earlier")).crossJoin(F.broadcast(final))
-    return (inner.join(F.broadcast(links), "part").withColumn("before", F.coalesce("before", "earlier", "final"))
+    final = F.last("last").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    links = ends.select("part", F.coalesce(F.lag("last").over(across), final).alias("earlier"))
+    return (inner.join(F.broadcast(links), "part").withColumn("before", F.coalesce("before", "earlier"))
             .select("doc_id", F.col("before.doc_id").alias("previous"), F.col("before.third").alias("need")))
 
 
