@@ -88,6 +88,7 @@ def artist_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_SINCE = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -95,9 +96,19 @@ def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEF
     return current_tracks(spark, base_dir, as_of)
 
 
-def track_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versions.history(silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir),
-                            ["popularity"])
+def catalogue_changes_since(spark: SparkSession, base_dir: str,
+                            since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Tracks added or altered by snapshots taken after `since`."""
+    return versions.changes_since(silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir), since)
+
+
+def track_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the popularity history of all tracks as a table and read it. The
+    table is replaced as a whole, so a rerun adds no rows."""
+    out_dir = out_dir or scratch_path(spark, "track-history")
+    feeds.write_table(versions.history(silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir),
+                                       ["popularity"]), out_dir)
+    return feeds.read_table(spark, out_dir)
 
 
 def artist_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,6 +175,16 @@ def header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.header_drift(feeds.feed_files(spark, base_dir))
 
 
+def track_rejects_by_file_and_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected track records per delivered file and reason, for its sender."""
+    return quality.rejects_by_file(track_rejects(spark, base_dir), feeds.feed_files(spark, base_dir))
+
+
+def tracks_lost_to_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks without a single valid record."""
+    return quality.lost_tracks(feeds.raw_tracks(spark, base_dir))
+
+
 def feature_range_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.feature_range_report(silver_tracks(spark, base_dir))
 
@@ -291,6 +312,16 @@ def genre_decade_share(spark: SparkSession, base_dir: str) -> DataFrame:
                                       current_artists(spark, base_dir))
 
 
+def genre_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.genre_popularity_trend(current_tracks(spark, base_dir),
+                                          current_artists(spark, base_dir))
+
+
+def artist_popularity_history_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artists.popularity_history_by_genre(silver_artists(spark, base_dir),
+                                               feeds.feed_files(spark, base_dir))
+
+
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return artists.genre_cooccurrence(current_artists(spark, base_dir))
 
@@ -350,20 +381,27 @@ def medallion_refresh_with_artists(spark: SparkSession, base_dir: str,
                            raw_artists=feeds.raw_artists(spark, base_dir))
 
 
+def artist_gold_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the current tables and the artist and genre summaries; rows per table."""
+    out_dir = out_dir or scratch_path(spark, "artist-gold")
+    return refresh.refresh_artist_gold(spark, current_tracks(spark, base_dir),
+                                       current_artists(spark, base_dir), out_dir)
+
+
 def csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write track deliveries as CSV files and read them back by header name."""
     out_dir = out_dir or scratch_path(spark, "csv-deliveries")
     raw = feeds.read_table(spark, feeds.table_path(base_dir, "track_feed"))
     csv_deliveries.write_deliveries(raw, feeds.feed_files(spark, base_dir), "tracks",
                                     feeds.TRACK_COLUMNS, out_dir)
-    return csv_deliveries.read_deliveries(spark, out_dir, feeds.TRACK_COLUMNS)
+    return csv_deliveries.read_deliveries(spark, out_dir, feeds.feed_files(spark, base_dir), feeds.TRACK_COLUMNS)
 
 
 def csv_scan_inferred(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track CSV deliveries read by header name with column types inferred
     from the values, as the first silver step of the catalogue once did."""
     text = csv_roundtrip(spark, base_dir, out_dir)
-    return csv_deliveries.infer_types(text, feeds.TRACK_COLUMNS)
+    return csv_deliveries.scan_inferred(text, scratch_path(spark, "csv-one-order"))
 
 
 def incremental_silver_tracks(spark: SparkSession, base_dir: str, target: str | None = None,

@@ -20,6 +20,7 @@ from groovelake.operators.gold import sql_rounded_mean
 from groovelake.operators.validate import SILVER_ARTISTS_SQL
 from groovelake.operators.versions import ARTIST_LATEST_VERSION_SQL, TRACK_LATEST_VERSION_SQL
 from groovelake.operators.graph import connected_components
+from groovelake.operators.joins import join_dimension
 from groovelake.session import materialize
 
 
@@ -122,6 +123,44 @@ def genre_decade_share(current: DataFrame, current_artists: DataFrame) -> DataFr
                     F.round(F.col("tracks") / F.col("decade_tracks"), 4).alias("share")))
 
 
+def genre_popularity_trend(current: DataFrame, current_artists: DataFrame) -> DataFrame:
+    """Tracks and their mean popularity per genre of the main artist and release year."""
+    per_artist = _tracks_per_main_artist(with_decade(current), ["release_year"])
+    return (per_artist.join(artist_genres(current_artists), "artist_id").groupBy("genre", "release_year")
+            .agg(F.sum("tracks").cast("bigint").alias("tracks"),
+                 X.rounded(F.try_divide(F.sum("pop_sum"), F.sum("pop_n")), 2).alias("avg_popularity")))
+
+
+def popularity_history_by_genre(silver_artists: DataFrame, files: DataFrame) -> DataFrame:
+    """After each delivery, how many artists list each genre and their mean
+    popularity, every artist standing as last delivered.
+
+    An artist's version adds to its genres when it is delivered and is taken
+    off when the next one replaces it. Summed per genre and delivery, these
+    changes are few; running sums over them give the state after each delivery.
+    """
+    last = (silver_artists.groupBy("id", "file_id").agg(F.max(F.struct("line_no", "popularity", "genres")).alias("v"))
+            .select("id", "file_id", "v.popularity", "v.genres"))
+    # One row per delivered file is ordered here, not artists.
+    deliveries = (files.join(last.select("file_id").distinct(), "file_id", "left_semi").select(
+        "file_id", "extracted_at", F.row_number().over(Window.orderBy("extracted_at", "file_id")).alias("at")))
+    replaced = F.lead("at").over(Window.partitionBy("id").orderBy("at"))
+    changes = (join_dimension(last, deliveries, "file_id").withColumn("replaced", replaced)
+               .select("popularity", "at", "replaced", F.explode(F.array_distinct(X.parse_list_literal("genres"))).alias("genre"))
+               .select("genre", F.explode(F.array(
+                   F.struct("at", F.lit(1).alias("artists"), F.col("popularity").alias("total")),
+                   F.struct(F.col("replaced").alias("at"), F.lit(-1).alias("artists"), (-F.col("popularity")).alias("total"))))
+                   .alias("c")).where("c.at is not null")
+               .groupBy("genre", "c.at").agg(F.sum("c.artists").alias("artists"), F.sum("c.total").alias("total")))
+    by_time = Window.partitionBy("genre").orderBy("at")
+    states = changes.select("genre", "at", F.lead("at").over(by_time).alias("next"), F.sum("artists").over(by_time).alias("artists"),
+                            F.sum("total").over(by_time).alias("total")).where("artists > 0")
+    until = F.coalesce(F.col("next") - 1, F.lit(deliveries.count()).cast("int"))
+    return (states.withColumn("at", F.explode(F.sequence("at", until))).join(deliveries, "at")
+            .select("file_id", "genre", "extracted_at", "artists",
+                    X.rounded(F.col("total") / F.col("artists"), 2).alias("avg_popularity")))
+
+
 def genre_cooccurrence(current_artists: DataFrame) -> DataFrame:
     """Artists listing both genres of each unordered pair. Pairs are built
     inside each artist's own (short) genre list."""
@@ -283,6 +322,26 @@ FROM d JOIN ({ARTIST_GENRES_SQL}) g ON g.artist_id = d.main_artist_id JOIN tot O
 GROUP BY d.decade, g.genre
 """
 
+GENRE_POPULARITY_TREND_SQL = f"""
+SELECT g.genre, CAST(year(m.release_date_clean) AS INTEGER) AS release_year, count(*) AS tracks,
+       {sql_rounded_mean('m.popularity', 2)} AS avg_popularity
+FROM {_MAIN} m JOIN ({ARTIST_GENRES_SQL}) g ON g.artist_id = m.main_artist_id
+WHERE m.release_date_clean >= DATE '1920-01-01' GROUP BY 1, 2
+"""
+
+ARTIST_POPULARITY_HISTORY_BY_GENRE_SQL = f"""
+WITH v AS (SELECT s.*, f.extracted_at FROM ({SILVER_ARTISTS_SQL}) s JOIN feed_files f ON f.file_id = s.file_id),
+d AS (SELECT DISTINCT file_id, extracted_at FROM v),
+state AS (SELECT d.file_id, d.extracted_at, v.id, v.popularity, v.genres
+          FROM d JOIN v ON (v.extracted_at, v.file_id) <= (d.extracted_at, d.file_id)
+          QUALIFY row_number() OVER (PARTITION BY d.file_id, v.id
+                                     ORDER BY v.extracted_at DESC, v.file_id DESC, v.line_no DESC) = 1)
+SELECT file_id, genre, any_value(extracted_at) AS extracted_at, count(*) AS artists,
+       {sql_rounded_mean('popularity', 2)} AS avg_popularity
+FROM (SELECT file_id, extracted_at, popularity, unnest(list_distinct({sql_parse_list('genres')})) AS genre FROM state) g
+GROUP BY file_id, genre
+"""
+
 GENRE_COOCCURRENCE_SQL = f"""
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS artists
 FROM ({ARTIST_GENRES_SQL}) a JOIN ({ARTIST_GENRES_SQL}) b

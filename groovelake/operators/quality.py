@@ -190,6 +190,25 @@ def release_precision_by_decade(silver: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("total")))
 
 
+def rejects_by_file(rejects: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected records and their distinct lines per file and reason. A file
+    stored twice counts its lines once."""
+    counts = rejects.groupBy("file_id", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected_records"), F.count_distinct("line_no").alias("rejected_lines"))
+    return counts.join(files.select("file_id", "file_name"), "file_id", "left").select(
+        "file_id", "reject_reason", "file_name", "rejected_records", "rejected_lines")
+
+
+def lost_tracks(raw: DataFrame) -> DataFrame:
+    """Track ids whose every record fails validation, with the reasons."""
+    records = (raw.where(F.col("id").isNotNull())
+               .select("id", "file_id", "line_no", V.track_reject_reason().alias("reason")).distinct())
+    return (records.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("records"), F.size(F.collect_set("file_id")).cast("bigint").alias("files"),
+                 F.array_sort(F.collect_set("reason")).alias("reject_reasons"), F.count("reason").alias("rejected"))
+            .where("rejected = records").drop("rejected").select("id", "records", "files", "reject_reasons"))
+
+
 # ------------------------------------------------------- reference SQL ----
 
 VALIDATION_AUDIT_SQL = f"""
@@ -289,3 +308,16 @@ FROM (SELECT file_id, entity, string_split(header, ',') AS cols, {_SQL_CANON} AS
       FROM feed_files) f
 WHERE canon IS NOT NULL AND cols <> canon
 """
+
+TRACK_REJECTS_BY_FILE_AND_REASON_SQL = f"""
+SELECT r.file_id, r.reject_reason, any_value(f.file_name) AS file_name, count(*) AS rejected_records,
+       count(DISTINCT r.line_no) AS rejected_lines
+FROM ({V.TRACK_REJECTS_SQL}) r LEFT JOIN feed_files f ON f.file_id = r.file_id GROUP BY 1, 2
+"""
+
+TRACKS_LOST_TO_VALIDATION_SQL = f"""
+SELECT id, count(DISTINCT (file_id, line_no)) AS records, count(DISTINCT file_id) AS files,
+       list_sort(list(DISTINCT reject_reason)) AS reject_reasons
+FROM ({V.TRACK_REJECTS_SQL}) r
+WHERE id NOT IN (SELECT id FROM ({V.SILVER_TRACKS_SQL}) s WHERE id IS NOT NULL) GROUP BY id
+"""

@@ -94,6 +94,23 @@ def first_last_changes(silver: DataFrame, files: DataFrame, measure: str,
                       (last - first).alias("delta"), "files")
 
 
+def changes_since(silver: DataFrame, files: DataFrame, since: dt.datetime, key: str = "id") -> DataFrame:
+    """Keys that are new or have other content than at `since`: their current
+    content, `change` ('added' or 'changed') and the names of the columns that
+    differ. One aggregate picks the old and the new version together."""
+    content = [c for c in silver.columns if c not in (key, "file_id", "line_no")]
+    version = F.struct(*VERSION_ORDER, *content)
+    picked = (join_dimension(silver, file_snapshots(files), "file_id").groupBy(key)
+              .agg(F.max(version).alias("new"), F.max(F.when(F.col("extracted_at") <= F.lit(since), version)).alias("old")))
+    differs = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in content]
+    added = F.col("old").isNull()
+    return (picked.withColumn("changed_columns", F.when(added, F.array().cast("array<string>"))
+                              .otherwise(F.array_compact(F.array(*differs))))
+            .where(added | (F.size("changed_columns") > 0))
+            .select(key, F.when(added, "added").otherwise("changed").alias("change"), "changed_columns",
+                    *[F.col(f"new.{c}").alias(c) for c in content]))
+
+
 # ------------------------------------------------------- reference SQL ----
 # DuckDB statements of the same results, written with plain window functions.
 
@@ -146,3 +163,15 @@ SELECT g.id, fr.popularity AS first_popularity, la.popularity AS last_popularity
        la.popularity - fr.popularity AS delta, g.files
 FROM g JOIN r fr ON fr.id = g.id AND fr.a = 1 JOIN r la ON la.id = g.id AND la.b = 1
 """
+
+_CONTENT = [c for c in SILVER_TRACK_COLUMNS if c not in ("id", "file_id", "line_no")]
+CATALOGUE_CHANGES_SINCE_SQL = f"""
+SELECT * FROM (
+  SELECT n.id, CASE WHEN o.id IS NULL THEN 'added' ELSE 'changed' END AS change,
+         CASE WHEN o.id IS NULL THEN [] ELSE list_filter([{", ".join(
+             f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _CONTENT)}], lambda c: c IS NOT NULL)
+         END AS changed_columns, {", ".join(f"n.{c}" for c in _CONTENT)}
+  FROM ({TRACK_LATEST_VERSION_SQL}) n
+  LEFT JOIN ({sql_latest(SILVER_TRACKS_SQL, SILVER_TRACK_COLUMNS, "2025-10-01 00:00:00+00")}) o ON o.id = n.id) c
+WHERE change = 'added' OR len(changed_columns) > 0
+"""

@@ -70,5 +70,11 @@ ORACLE_SQL: dict[str, str] = {
     "medallion_refresh_with_artists": refresh.MEDALLION_REFRESH_WITH_ARTISTS_SQL,
     "csv_roundtrip": csv_deliveries.CSV_ROUNDTRIP_SQL,
     "incremental_silver_tracks": validate.SILVER_TRACKS_SQL,
+    "track_rejects_by_file_and_reason": quality.TRACK_REJECTS_BY_FILE_AND_REASON_SQL,
+    "tracks_lost_to_validation": quality.TRACKS_LOST_TO_VALIDATION_SQL,
+    "catalogue_changes_since": versions.CATALOGUE_CHANGES_SINCE_SQL,
+    "genre_popularity_trend": artists.GENRE_POPULARITY_TREND_SQL,
+    "artist_popularity_history_by_genre": artists.ARTIST_POPULARITY_HISTORY_BY_GENRE_SQL,
+    "artist_gold_refresh": refresh.ARTIST_GOLD_REFRESH_SQL,
     **jobs.OPERATOR_SQL,
 }

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.operators import gold, validate
+from groovelake.operators import artists, gold, validate, versions
 from groovelake.operators.gold import (
     DECADE_SUMMARY_SQL, EXPLICIT_SUMMARY_SQL, INSTRUMENTALNESS_SUMMARY_SQL, POPULARITY_SUMMARY_SQL)
 from groovelake.operators.validate import (
@@ -54,6 +54,25 @@ def refresh(spark: SparkSession, raw_tracks: DataFrame, out_dir: str,
     return spark.createDataFrame(list(written.items()), "table_name string, rows bigint")
 
 
+def refresh_artist_gold(spark: SparkSession, tracks: DataFrame, current_artists: DataFrame, out_dir: str) -> DataFrame:
+    """Rebuild the current tables and, from them as written, the artist and
+    genre summaries under `out_dir`; report rows per table."""
+    written, stored = {}, []
+    for name, df in (("current_tracks", tracks), ("current_artists", current_artists)):
+        written[name] = write_counted(df, os.path.join(out_dir, name))
+        stored.append(read_table(spark, os.path.join(out_dir, name)))
+    summaries = {
+        "artist_track_summary": artists.artist_track_summary(*stored),
+        "main_artist_summary": artists.main_artist_summary(stored[0]),
+        "genre_track_summary": artists.genre_track_summary(*stored),
+        "genre_decade_share": artists.genre_decade_share(*stored),
+        "genre_popularity_trend": artists.genre_popularity_trend(*stored),
+    }
+    for name, df in summaries.items():
+        written[name] = write_counted(df, os.path.join(out_dir, name))
+    return spark.createDataFrame(list(written.items()), "table_name string, rows bigint")
+
+
 # ------------------------------------------------------- reference SQL ----
 
 
@@ -73,3 +92,8 @@ def _sql_counts(tables: dict[str, str]) -> str:
 
 MEDALLION_REFRESH_SQL = _sql_counts(_TRACK_TABLES_SQL)
 MEDALLION_REFRESH_WITH_ARTISTS_SQL = _sql_counts({**_TRACK_TABLES_SQL, **_ARTIST_TABLES_SQL})
+ARTIST_GOLD_REFRESH_SQL = _sql_counts({
+    "current_tracks": versions.TRACK_LATEST_VERSION_SQL, "current_artists": versions.ARTIST_LATEST_VERSION_SQL,
+    "artist_track_summary": artists.ARTIST_TRACK_SUMMARY_SQL, "main_artist_summary": artists.MAIN_ARTIST_SUMMARY_SQL,
+    "genre_track_summary": artists.GENRE_TRACK_SUMMARY_SQL, "genre_decade_share": artists.GENRE_DECADE_SHARE_SQL,
+    "genre_popularity_trend": artists.GENRE_POPULARITY_TREND_SQL})

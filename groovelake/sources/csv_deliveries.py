@@ -10,21 +10,20 @@ Both directions are single Spark jobs whatever the number of distinct
 headers: the writer formats every record as a CSV line in its own file's
 column order with built-in expressions and writes text partitioned by file;
 the reader parses all files positionally and maps positions to names with
-each file's own header line.
+each file's own header, as the manifest records it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from groovelake.operators.joins import join_dimension
-from groovelake.sources.feeds import empty_as_null
+from groovelake.sources.feeds import empty_as_null, read_csv, string_schema
 
 # Reader options of the delivery dialect.
 CSV_READ_OPTIONS = {
-    "header": "false",
+    "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -63,55 +62,33 @@ def write_deliveries(records: DataFrame, files: DataFrame, entity: str, columns:
      .write.mode("overwrite").partitionBy("file_id").text(out_dir))
 
 
-def read_deliveries(spark: SparkSession, path: str, columns: list[str],
-                    width: int | None = None) -> DataFrame:
-    """Read delivered CSV files matching columns by each file's header line.
+def read_deliveries(spark: SparkSession, path: str, files: DataFrame, columns: list[str]) -> DataFrame:
+    """Read delivered CSV files, matching columns by each file's header.
 
-    Files are parsed positionally; the first record of every file is its
-    header (the smallest row position within the file), which maps positions
-    to names for the rest of that file. `file_id` comes from the folder name.
-    Empty fields and NULL both read as NULL.
+    Spark skips every file's header line and parses the rest by position, once,
+    as wide as the widest header in the manifest `files`. The file's own header
+    there then names the positions, so moved, missing and additional columns do
+    no harm. `file_id` comes from the folder name; files that the manifest
+    doesn't list are left out. Empty fields and NULL both read as NULL.
     """
-    width = width or len(columns)
+    headers = files.select("file_id", F.split("header", ",").alias("_names"))
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or len(columns)
     positional = [f"_c{i}" for i in range(width)]
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in positional])
-    reader = spark.read.schema(schema)
-    for key, value in CSV_READ_OPTIONS.items():
-        reader = reader.option(key, value)
-    rows = (reader.csv(path)
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_pos", F.monotonically_increasing_id()))
-    cells = F.array(*[F.col(c) for c in positional])
-    heads = (rows.groupBy("_file")
-             .agg(F.min_by(cells, F.col("_pos")).alias("_names"), F.min("_pos").alias("_head")))
-    data = join_dimension(rows, heads, "_file").where(F.col("_pos") != F.col("_head"))
-    pairs = F.filter(F.arrays_zip(F.col("_names").alias("k"), cells.alias("v")),
+    rows = (spark.read.schema(string_schema(positional)).options(**CSV_READ_OPTIONS).csv(path)
+            .withColumn("file_id", F.col("file_id").cast("bigint")))
+    pairs = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.array(*positional).alias("v")),
                      lambda p: p["k"].isNotNull())
-    by_name = F.map_from_entries(pairs)
-    named = data.select(*[F.try_element_at(by_name, F.lit(c)).alias(c) for c in columns],
-                        F.col("file_id").cast("bigint").alias("file_id"))
-    return named.select(*[empty_as_null(c) for c in columns], "file_id")
-
-
-def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Give text columns the narrowest type every non-NULL value reads as:
-    int, bigint, double, boolean, date, timestamp, else string (also for a
-    column without values). One
-    aggregate over all rows decides; the casts are then applied lazily."""
-    candidates = ["int", "bigint", "double", "boolean", "date", "timestamp"]
-    checks = [F.count(c).alias(f"{c}__n") for c in columns]
-    for c in columns:
-        for t in candidates:
-            checks.append(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
-                          .alias(f"{c}__{t}"))
-    bad = df.agg(*checks).first()
-    chosen = {}
-    for c in columns:
-        fits = [t for t in candidates if bad[f"{c}__{t}"] == 0]
-        chosen[c] = fits[0] if fits and bad[f"{c}__n"] > 0 else "string"
-    return df.select(*[F.col(c).try_cast(chosen[c]).alias(c) if chosen[c] != "string" else F.col(c)
-                       for c in columns],
-                     *[c for c in df.columns if c not in columns])
+    named = join_dimension(rows, headers, "file_id").withColumn("_row", F.map_from_entries(pairs))
+    return (named.select(*[F.try_element_at("_row", F.lit(c)).alias(c) for c in columns], "file_id")
+            .select(*[empty_as_null(c) for c in columns], "file_id"))
+
+
+def scan_inferred(records: DataFrame, path: str) -> DataFrame:
+    """Write records as CSV files that share one column order to `path` and
+    scan them with the column types that Spark infers from the values."""
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records.write.mode("overwrite").options(header="true", escape='"', **spaces).csv(path)
+    return read_csv(records.sparkSession, path, infer=True, multiLine="true", escape='"', **spaces)
 
 
 # ------------------------------------------------------- reference SQL ----

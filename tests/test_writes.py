@@ -53,11 +53,33 @@ def test_csv_round_trip_keeps_awkward_text(spark, workdir):
     files = spark.createDataFrame(
         [(7, "tracks", ",".join(reversed(feeds.TRACK_COLUMNS)))], "file_id bigint, entity string, header string")
     csv_deliveries.write_deliveries(raw, files, "tracks", feeds.TRACK_COLUMNS, workdir)
-    back = {r.id: r.name for r in csv_deliveries.read_deliveries(spark, workdir, feeds.TRACK_COLUMNS).collect()}
+    back = {r.id: r.name for r in csv_deliveries.read_deliveries(spark, workdir, files, feeds.TRACK_COLUMNS).collect()}
     expected = {f"t{i}": (n if n else None) for i, n in enumerate(names)}
     assert back == expected
 
 
+def test_csv_files_with_moved_missing_and_additional_columns(spark, workdir):
+    # Made-up deliveries.
+    for file_id, lines in {1: "b,a\n2,1\n", 2: "x,y,a,b\n8,9,3,4\n", 3: "a\n5\n"}.items():
+        os.makedirs(f"{workdir}/file_id={file_id}")
+        with open(f"{workdir}/file_id={file_id}/part.csv", "w") as f:
+            f.write(lines)
+    files = spark.createDataFrame([(1, "b,a"), (2, "x,y,a,b"), (3, "a")], "file_id bigint, header string")
+    back = csv_deliveries.read_deliveries(spark, workdir, files, ["a", "b"])
+    assert sorted(tuple(r) for r in back.collect()) == [("1", "2", 1), ("3", "4", 2), ("5", None, 3)]
+
+
+def test_csv_types_are_inferred(spark, small_dir):
+    types = dict(jobs.csv_scan_inferred(spark, small_dir).dtypes)
+    assert (types["id"], types["danceability"], types["key"], types["name"]) == ("string", "double", "int", "string")
+    assert jobs.csv_scan_inferred(spark, small_dir).count() == jobs.csv_roundtrip(spark, small_dir).count()
+
+
+def test_history_table_gains_no_rows_in_a_rerun(spark, small_dir, workdir):
+    first = jobs.track_history(spark, small_dir, workdir).count()
+    assert jobs.track_history(spark, small_dir, workdir).count() == first == spark.read.parquet(workdir).count() > 0
+
+
 def test_incremental_load_resumes_after_a_stop(spark, small_dir, workdir):
     raw = feeds.raw_tracks(spark, small_dir)
     files = feeds.feed_files(spark, small_dir)
