@@ -61,14 +61,14 @@ class PieceSampler:
         self._byte_ids = [byte_ids[b] for b in range(256)]
         self._weights = PIECE_PENALTY / (1.0 + np.arange(size)) ** SHARPNESS
         self._longest = max(map(len, self._pieces))
-        hashes = {}
-        for piece, i in self._pieces.items():
-            h = np.zeros(1, np.uint64)
-            for c in piece:
-                h = _extend(h, np.array([ord(c)]))
-            hashes[int(h[0])] = i
-        self._hashes = np.array(sorted(hashes), np.uint64)
-        self._hash_ids = np.array([hashes[h] for h in sorted(hashes)], np.int64)
+        names = sorted(self._pieces, key=len, reverse=True)
+        hashes = np.zeros(len(names), np.uint64)
+        for k in range(self._longest):
+            longer = [ord(n[k]) for n in names if len(n) > k]
+            hashes[:len(longer)] = _extend(hashes[:len(longer)], np.array(longer))
+        order = np.argsort(hashes)
+        self._hashes = hashes[order]
+        self._hash_ids = np.array([self._pieces[n] for n in names], np.int64)[order]
         # Most substrings are no pieces; a look at 20 bits of the hash tells.
         self._marks = np.zeros(1 << 20, bool)
         self._marks[(self._hashes >> np.uint64(44)).astype(np.int64)] = True
@@ -153,22 +153,22 @@ class PieceSampler:
         place = np.arange(len(state)) - np.repeat(np.cumsum(owner) - owner, owner)
         random = mix(mix(keys.astype(np.uint64) + np.uint64(seed))[doc] + place.astype(np.uint64))
         sums, back, ids, first = self._sums, self._back, self._ids, self._first
-        at, drawn, order, step = np.arange(len(state)), [], [], 0
+        at, drawn, counts = np.arange(len(state)), [], np.zeros(len(state), np.int64)
         while len(at):
             random = mix(random + np.uint64(0x9E3779B97F4A7C15))
             chosen = np.searchsorted(sums, state + (random >> np.uint64(11)) / 2.0**53, side="right")
             chosen = np.minimum(np.maximum(chosen, first[state]), first[state + 1] - 1)
-            drawn.append(ids[chosen])
-            order.append((at, np.full(len(at), -step)))
-            state, step = back[chosen], step + 1
+            drawn.append((at, ids[chosen]))
+            counts[at] += 1
+            state = back[chosen]
             more = first[state + 1] > first[state]
             state, at, random = state[more], at[more], random[more]
-        if not drawn:
-            return [np.zeros(0, np.int64) for _ in texts]
-        flat, word, turn = np.concatenate(drawn), *(np.concatenate(x) for x in zip(*order))
-        sort = np.lexsort((turn, word))
-        flat, word = flat[sort], word[sort]
-        parts = np.split(flat, np.searchsorted(doc[word], np.arange(1, len(texts))))
+        # A word's pieces were drawn from its last to its first.
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        flat = np.empty(ends[-1], np.int64)
+        for step, (at, pieces) in enumerate(drawn):
+            flat[ends[at + 1] - 1 - step] = pieces
+        parts = np.split(flat, ends[np.cumsum(owner)[:-1]])
         return [self._with_bytes(p) if len(p) and p.min() < 0 else p for p in parts]
 
     def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
