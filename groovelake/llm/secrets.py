@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-# A candidate with the words next to it.
-_PLACE = rf"(?:[A-Za-z_]{{2,24}}+[^A-Za-z0-9]{{1,6}})?(?<![A-Za-z0-9+/_@.-]){CANDIDATE}(?![\w@])(?:[^A-Za-z0-9]{{1,6}}[A-Za-z_]{{2,24}})?"
+# The word before a candidate, the candidate and the word after it, as groups.
+# Only the candidate is consumed, as its neighbours can be candidates too.
+_PLACE = (r"(?<![A-Za-z0-9+/_@.-])(?=[A-Za-z0-9+/_-]{16})"
+          r"(?:(?<=((?:(?<![A-Za-z_])[A-Za-z_]{2,23}|[A-Za-z_]{24})[^A-Za-z0-9]{1,6}))|)"
+          rf"({CANDIDATE})(?![\w@])(?=([^A-Za-z0-9]{{1,6}}[A-Za-z_]{{2,24}})|)")
 NEAR_WORDS = r"(?i)(token|key|secret|passw|credential|auth|bearer|signature)"
 HARMLESS_WORDS = r"(?i)(sha|hash|commit|checksum|digest|uuid|example|id\b)"
 TEST_PATH = r"(?i)(^|[/._-])(tests?|examples?|samples?|mocks?|fixtures?|docs?)([/._-]|$)"
@@ -38,12 +41,14 @@ class SecretModel:
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Explode each text into its candidates: the columns of `docs` besides
-    text, with `place` (candidate and neighbours) and `candidate`."""
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "place", "candidate", path)]
+    text, with `candidate` and `around` (the words next to it)."""
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "place", "around", "candidate", path)]
     where = F.col(f"`{path}`") if path in docs.columns else F.lit(None).cast("string")
-    return (docs.select(*kept, where.alias("path"), F.explode(
-        F.when(F.col("text").rlike(CANDIDATE), F.regexp_extract_all("text", F.lit(_PLACE), 0))).alias("place"))
-            .withColumn("candidate", F.regexp_extract("place", rf"(?<![A-Za-z0-9+/_@.-]){CANDIDATE}(?![\w@])", 0)))
+    before, found, after = (F.regexp_extract_all("text", F.lit(_PLACE), F.lit(group)) for group in (1, 2, 3))
+    places = F.arrays_zip(before.alias("before"), found.alias("found"), after.alias("after"))
+    return (docs.select(*kept, where.alias("path"), F.explode(F.when(F.col("text").rlike(CANDIDATE), places)).alias("place"))
+            .select(*kept, "path", F.col("place.found").alias("candidate"),
+                    F.concat_ws(" ", "place.before", "place.after").alias("around")))
 
 
 def _features(found: DataFrame, words: tuple[str, ...]) -> DataFrame:
@@ -52,7 +57,7 @@ def _features(found: DataFrame, words: tuple[str, ...]) -> DataFrame:
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     without: Column = F.regexp_replace(F.lower(text), "|".join(sorted(words, key=len, reverse=True)) or "(?!)", "")
     runs = F.regexp_replace(text, "(?<=[a-z])[a-z]|(?<=[A-Z])[A-Z]|(?<=[0-9])[0-9]", "")
-    around = F.expr("replace(place, candidate, ' ')")
+    around = F.col("around")
     return (found.withColumn("size", size.cast("double")).withColumn("runs", share(F.length(runs)))
             .withColumn("digits", share(F.length(F.regexp_replace(text, "[^0-9]", ""))))
             .withColumn("covered", 1 - share(F.length(without)))
