@@ -5,7 +5,7 @@ dates are permuted by a keyed Feistel network within their own format: digits
 stay digits at their places, a number keeps passing or failing the Luhn check,
 a date stays a date. Equal values get equal pseudonyms in all documents and
 different values of a format different ones. An e-mail address becomes a keyed
-hash at a reserved domain.
+hash at a reserved domain. An IBAN keeps its country and gets check digits that fit.
 """
 
 from __future__ import annotations
@@ -20,17 +20,30 @@ FIRST_DAY, DAY_HALVES = "1900-01-01", (365, 200)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"
-DATE = r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+DATE = r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.)\d{4})(?!\w)"
+# With area code in brackets or cut off, international, ten digits, and with a leading zero.
+PHONE = "|".join((
+    r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)",
+    r"(?<!\w)\+\d(?:[ .()/-]{0,2}\d){6,14}(?!\w)",
+    r"(?<!\w)1?[2-9]\d\d(?: \d{3} \d{4}|\d{7})(?!\w)",
+    r"(?<!\w)0[1-9](?:(?:[ .-]\d\d){4}|\d{8,9}|\d{0,3}[ /-]\d{3,4}[ -]?\d{3,4})(?!\w)",
+    r"(?<!\w)\(0\d{1,4}\) ?\d{3,4}[ -]?\d{2,4}(?!\w)"))
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w|-\d)"
 SOCIAL = r"(?<!\w)\d{3}-\d\d-\d{4}(?!\w)"
 NUMBER = r"(?<!\w)\d(?:[ -]?\d){11,18}(?!\w)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, NUMBER))
+# The look at the first character spares most places the patterns for numbers.
+ANY = f"{EMAIL}|(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, NUMBER))})|{IBAN}"
 
 
 def _long(x: Column) -> Column:
     return F.coalesce(x.try_cast("long"), F.lit(0).cast("long"))
 
 
+def _with(x: Column, make) -> Column:
+    """`make(x)`, with x evaluated once."""
+    return F.transform(F.array(x), make)[0]
+
+
 def _feistel(a: Column, b: Column, size_a: Column, size_b: Column, tweak: Column) -> Column:
     """Permute the pairs (a, b) with a < size_a and b < size_b. Each round adds
     a keyed hash of one half to the other."""
@@ -45,7 +58,7 @@ def _feistel(a: Column, b: Column, size_a: Column, size_b: Column, tweak: Column
 
 
 def _permuted_digits(digits: Column, tweak: Column) -> Column:
-    """A string of 2 to 18 digits, permuted among those of its length."""
+    """A string of up to 30 digits, permuted among those of its length."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
     power = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
@@ -80,13 +93,52 @@ def _refill(value: Column, kept: Column, digits: Column) -> Column:
 
 
 def _date_pseudonym(value: Column, tweak: Column) -> Column:
-    """Another date in the same notation; what is no date in the range stays."""
-    pattern = F.when(value.rlike(r"^\d{4}-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy").otherwise("dd/MM/yyyy")
-    day = F.datediff(F.try_to_timestamp(value, pattern).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    """Another date in the same notation; what is no date in the range stays.
+    The month comes first only where the day can't."""
+    def notation(first: str, second: str) -> Column:
+        wide = F.when(value.rlike(r"^\d\d\D\d\d\D"), f"{first * 2}/{second * 2}/yyyy").otherwise(f"{first}/{second}/yyyy")
+        return F.when(value.rlike(r"^\d{4}-"), "yyyy-MM-dd").when(value.contains("."), F.replace(wide, F.lit("/"), F.lit("."))).otherwise(wide)
+
+    read = lambda pattern: F.try_to_timestamp(value, pattern).cast("date")
+    pattern = F.when(read(notation("d", "M")).isNotNull(), notation("d", "M")).otherwise(notation("M", "d"))
     a, b = DAY_HALVES
-    new = _feistel(F.floor(day / b), day % b, F.lit(a).cast("long"), F.lit(b).cast("long"), tweak)
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (new.a * b + new.b).cast("int"))
-    return F.when(day.between(0, a * b - 1), F.call_function("date_format", moved, pattern)).otherwise(value)
+    start = F.lit(FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        new = _feistel(F.floor(day / b), day % b, F.lit(a).cast("long"), F.lit(b).cast("long"), tweak)
+        date = F.date_add(start, (new.a * b + new.b).cast("int"))
+        return F.when(day.between(0, a * b - 1), F.call_function("date_format", date, pattern)).otherwise(value)
+
+    return _with(F.datediff(read(pattern), start), moved)
+
+
+def _rest_97(text: Column) -> Column:
+    """The rest of a division by 97, where letters stand for 10 to 35."""
+    def add(rest: Column, i: Column) -> Column:
+        n = F.conv(F.substring(text, i, F.lit(1)), 36, 10).cast("int")
+        return (rest * F.when(n > 9, 100).otherwise(10) + n) % 97
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+
+def _account_pseudonym(value: Column, tweak: Column) -> Column:
+    """`value` with another IBAN for the one it begins with, null without one.
+    Groups after the IBAN can be words in capitals."""
+    plain = lambda x: F.regexp_replace(x, " ", "")
+    body = lambda x: F.substring(plain(x), F.lit(5), F.length(x))
+    head = lambda x, n: F.substring(x, F.lit(1), F.lit(n))
+    groups = F.split(value, " ")
+    starts = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.concat_ws(" ", F.slice(groups, F.lit(1), n)))
+    valid = F.filter(starts, lambda x: F.length(plain(x)).between(15, 34) & (_rest_97(F.concat(body(x), head(x, 4))) == 1))
+
+    def checked(new: Column) -> Column:
+        check = 98 - _rest_97(F.concat(body(new), head(new, 2), F.lit("00")))
+        return F.concat(head(new, 2), F.lpad(check.cast("string"), 2, "0"), F.substring(new, F.lit(5), F.length(new)))
+
+    def moved(old: Column) -> Column:
+        new = _refill(old, F.lit(4), _permuted_digits(F.regexp_replace(body(old), "[^0-9]", ""), tweak))
+        return F.concat(_with(new, checked), F.substring(value, F.length(old) + 1, F.length(value)))
+
+    return F.get(F.transform(F.slice(valid, 1, 1), moved), F.lit(0))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -104,6 +156,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(
                 F.sha2(F.concat_ws(":", tweak, F.lower(value)), 256), 1, 12), F.lit("@example.invalid")))
             .when(whole(ADDRESS), address)
+            .when(value.rlike("^[A-Z]"), F.coalesce(_account_pseudonym(value, tweak), value))
             .when(whole(DATE), _date_pseudonym(value, tweak))
             .when(whole(SOCIAL) | whole(PHONE), _refill(value, F.length(country), _permuted_digits(local, tweak)))
             .otherwise(_refill(value, F.lit(0), _permuted_number(digits, tweak))))
@@ -117,12 +170,14 @@ def pseudonymise(docs: DataFrame, key: str = "groovelake", counted: str | None =
     # Every pattern needs a digit or an @, so most texts end at this short look.
     values = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), 0))
     found = docs.withColumn("text", F.struct("text", values.alias("values")))
+    found = found.withColumn("text", F.struct("text.text", F.transform("text.values", lambda v: F.struct(
+        v.alias("old"), F.coalesce(pseudonym(v, key), F.lit("")).alias("new"))).alias("values")))
     gaps = F.split(F.col("text.text"), ANY, -1)
-    new = F.array_join(F.zip_with(gaps, F.transform("text.values", lambda v: pseudonym(v, key)),
-                                  lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
+    new = F.array_join(F.zip_with(gaps, "text.values", lambda gap, v: F.concat(gap, F.coalesce(v.new, F.lit("")))), "")
     text = F.when(F.size("text.values") > 0, new).otherwise(F.col("text.text")).alias("text")
     by_name = dict(zip([c for c in docs.columns if c != "text"], columns)) | {"text": text}
-    extra = [F.greatest(F.size("text.values"), F.lit(0)).alias(counted)] if counted else []
+    changed = F.size(F.filter("text.values", lambda v: v.old != v.new))
+    extra = [F.greatest(changed, F.lit(0)).alias(counted)] if counted else []
     return found.select(*[by_name[c] for c in docs.columns], *extra)
 
 
