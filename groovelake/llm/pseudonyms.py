@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal data, in DataFrame expressions only.
 
-Card and account numbers, phone and social security numbers, IPv4 addresses and
+Card numbers, phone and social security numbers, IPv4 addresses and
 dates are permuted by a keyed Feistel network within their own format: digits
-stay digits at their places, a number keeps passing or failing the Luhn check,
-a date stays a date. Equal values get equal pseudonyms in all documents and
+stay digits at their places, a card number keeps passing the Luhn check, a date stays
+a date. Long numbers that fail the check are no card numbers and stay. Equal values get equal pseudonyms in all documents and
 different values of a format different ones. An e-mail address becomes a keyed
 hash at a reserved domain. An IBAN keeps its country and gets check digits that fit.
 """
@@ -30,7 +30,8 @@ PHONE = "|".join((
     r"(?<!\w)\(0\d{1,4}\) ?\d{3,4}[ -]?\d{2,4}(?!\w)"))
 IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w|-\d)"
 SOCIAL = r"(?<!\w)\d{3}-\d\d-\d{4}(?!\w)"
-NUMBER = r"(?<!\w)\d(?:[ -]?\d){11,18}(?!\w)"
+# Groups of digits that can hold a card number, next to which other numbers may stand.
+NUMBER = r"(?<!\w)(?=(?:\d[ -]?){12})\d{4,}+(?!\w)(?:[ -](?!\d{4}-\d\d-\d\d)\d{4,}+(?!\w))*+(?:[ -]\d{1,3}(?![ -]?\d))?(?!\w)"
 # The look at the first character spares most places the patterns for numbers.
 ANY = f"{EMAIL}|(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, NUMBER))})|{IBAN}"
 
@@ -76,10 +77,9 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _permuted_number(digits: Column, tweak: Column) -> Column:
-    """A number whose last digit keeps its distance from the Luhn check digit."""
-    body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, F.length(digits), F.lit(1))
-    new = _permuted_digits(body, tweak)
-    return F.concat(new, ((_check_digit(new) + last.cast("int") - _check_digit(body) + 10) % 10).cast("string"))
+    """Another number that passes the Luhn check."""
+    new = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), tweak)
+    return _with(new, lambda n: F.concat(n, _check_digit(n).cast("string")))
 
 
 def _refill(value: Column, kept: Column, digits: Column) -> Column:
@@ -141,6 +141,20 @@ def _account_pseudonym(value: Column, tweak: Column) -> Column:
     return F.get(F.transform(F.slice(valid, 1, 1), moved), F.lit(0))
 
 
+def _cards_replaced(value: Column, tweak: Column) -> Column:
+    """`value` with other card numbers for those in it: the whole value or
+    some of its groups, with 12 (groups: 13) to 19 digits that pass the Luhn check."""
+    digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
+
+    def valid(numbers: Column, least: int) -> Column:
+        passes = lambda d: F.substring(d, F.length(d), F.lit(1)) == _check_digit(F.substring(d, F.lit(1), F.length(d) - 1)).cast("string")
+        return F.filter(numbers, lambda x: F.length(digits(x)).between(least, 19) & passes(digits(x)))
+
+    groups = [F.regexp_extract_all(value, F.lit(rf"(?<!\w)(?=(\d+(?:[ -]\d+){{{n}}})(?!\w))"), F.lit(1)) for n in (4, 3, 2, 1, 0)]
+    return F.aggregate(F.concat(valid(F.array(value), 12), valid(F.concat(*groups), 13)), value, lambda text, card: F.replace(
+        text, card, _refill(card, F.lit(0), _permuted_number(digits(card), tweak))))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     tweak = F.lit(key)
@@ -156,10 +170,10 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(
                 F.sha2(F.concat_ws(":", tweak, F.lower(value)), 256), 1, 12), F.lit("@example.invalid")))
             .when(whole(ADDRESS), address)
-            .when(value.rlike("^[A-Z]"), F.coalesce(_account_pseudonym(value, tweak), value))
+            .when(value.rlike("^[A-Z]"), F.coalesce(_account_pseudonym(value, tweak), _cards_replaced(value, tweak)))
             .when(whole(DATE), _date_pseudonym(value, tweak))
             .when(whole(SOCIAL) | whole(PHONE), _refill(value, F.length(country), _permuted_digits(local, tweak)))
-            .otherwise(_refill(value, F.lit(0), _permuted_number(digits, tweak))))
+            .otherwise(_cards_replaced(value, tweak)))
 
 
 def pseudonymise(docs: DataFrame, key: str = "groovelake", counted: str | None = None) -> DataFrame:
