@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing, in DataFrame expressions only.
 
-Hashes of all runs of `GRAM` words are taken, and of every `WINDOW` consecutive
-ones the smallest is kept, the rightmost of equal ones, with its position. Any
-passage of GRAM + WINDOW - 1 words that two texts share therefore leaves a
-common hash in both fingerprints.
+Hashes of all runs of `GRAM` characters are taken, and of every `WINDOW`
+consecutive ones the smallest is kept, the rightmost of equal ones, with its
+position. Any passage of GRAM + WINDOW - 1 characters that two texts share
+therefore leaves a common hash in both fingerprints, in scripts without spaces
+too. White space and case don't count.
 """
 
 from __future__ import annotations
@@ -14,36 +15,41 @@ from pyspark.sql import functions as F
 from groovelake.operators.joins import join_dimension
 from groovelake.session import materialize
 
-GRAM, WINDOW = 5, 8
+GRAM, WINDOW = 16, 32
+# Steps in which minima of longer and longer windows are taken: 4, 16, then 32 hashes.
+_STEPS = ((4, 1), (4, 4), (2, 16))
+# A look ahead from each character, but not from the second half of a surrogate pair.
+_GRAMS = rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{GRAM}}}))"
 # Low bits of a window's entries hold the position counted down, so that the
 # least entry is the rightmost one of equal hashes.
 _POSITIONS = (1 << 28) - 1
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `name`: array of (position, hash), positions in words from 0.
+    """Add column `name`: array of (position, hash), positions in characters
+    from 0 without white space.
 
-    White space and case don't count. A text with fewer than `GRAM` words has
-    one hash, of all its words; a null, empty or blank text has none.
+    A text with fewer than `GRAM` characters has one hash, of all of them; a
+    null, empty or blank text has none.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    tmp = [f"__{name}_{k}" for k in range(3)]
-    df = df.withColumn(tmp[0], F.transform(words, lambda w: F.xxhash64(w)))
-    word, count = F.col(tmp[0]), F.size(tmp[0])
-    df = df.withColumn(tmp[1], F.when(count >= GRAM, F.transform(
-        F.sequence(F.lit(0), F.greatest(count - GRAM, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(word, i + k) for k in range(GRAM)])))
-        .when(count > 0, F.array(F.xxhash64(word))).otherwise(F.array().cast("array<bigint>")))
-    df = df.withColumn(tmp[2], F.transform(tmp[1], lambda h, i: h.bitwiseAND(F.lit(~_POSITIONS)).bitwiseOR(
+    plain, hashes, *levels = [f"__{name}_{k}" for k in range(3 + len(_STEPS))]
+    df = df.withColumn(plain, F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Z}]+", ""))
+    df = df.withColumn(hashes, F.when(F.length(plain) >= GRAM, F.transform(
+        F.regexp_extract_all(plain, F.lit(_GRAMS), F.lit(1)), lambda g: F.xxhash64(g)))
+        .when(F.length(plain) > 0, F.array(F.xxhash64(plain))).otherwise(F.array().cast("array<bigint>")))
+    df = df.withColumn(levels[0], F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_POSITIONS)).bitwiseOR(
         (F.lit(_POSITIONS) - i).cast("long"))))
-    entry, grams = F.col(tmp[2]), F.size(tmp[2])
-    least = F.when(grams > WINDOW, F.transform(
-        F.sequence(F.lit(0), F.greatest(grams - WINDOW, F.lit(0))),
-        lambda i: F.least(*[F.get(entry, i + k) for k in range(WINDOW)]))).when(grams > 0, F.array(F.array_min(entry)))
+    grams = F.size(hashes)
+    for below, level, (count, apart) in zip(levels, levels[1:], _STEPS):
+        last = F.size(below) - 1 - (count - 1) * apart
+        df = df.withColumn(level, F.when(grams > WINDOW, F.transform(
+            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+            lambda i: F.least(*[F.get(F.col(below), i + k * apart) for k in range(count)]))))
+    least = F.when(grams > WINDOW, F.col(levels[-1])).when(grams > 0, F.array(F.array_min(levels[0])))
     position = lambda e: (F.lit(_POSITIONS) - e.bitwiseAND(F.lit(_POSITIONS))).cast("int")
     kept = F.transform(F.array_distinct(F.coalesce(least, F.array().cast("array<bigint>"))),
-                       lambda e: F.struct(position(e).alias("position"), F.get(F.col(tmp[1]), position(e)).alias("hash")))
-    return df.withColumn(name, kept).drop(*tmp)
+                       lambda e: F.struct(position(e).alias("position"), F.get(F.col(hashes), position(e)).alias("hash")))
+    return df.withColumn(name, kept).drop(plain, hashes, *levels)
 
 
 def likeness(a: str, b: str) -> Column:
