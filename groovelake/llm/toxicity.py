@@ -22,13 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groovelake.llm.jaccard_join import keep_first
+
 # Labelled documents that learning reads at most; more are sampled down to it.
 LEARNING_ROWS = 30_000
-# Share of a term's documents that must be toxic; its least number of toxic
-# documents and their least share of all toxic ones, which keeps out words that
-# merely occur in a much copied document; the endings that make a common
+# Share of a term's documents that must be toxic; its least number of distinct
+# toxic texts, near copies counted once; the endings that make a common
 # beginning a stem.
-PRECISION, LEAST_DOCS, LEAST_SHARE, STEM_ENDINGS = 0.9, 4, 0.02, 4
+PRECISION, LEAST_DOCS, STEM_ENDINGS = 0.9, 4, 4
+# Terms that may pass by chance, over all words.
+CHANCE = 0.01
 STEM_LENGTHS = (4, 5, 6)
 DECISION = 0.7
 SCALE_WORDS = 20
@@ -37,6 +40,8 @@ SCALE_WORDS = 20
 LOOK_ALIKES = str.maketrans("авсԁеһіјкмпорԛѕтуѵԝхαβεηικνορτυχ", "abcdehijkmnopqstuvwxabenikvoptux")
 SIGNS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "i"}
 _SIGN = re.compile(r"[0134578@$!|](?<![0-9@$!|].)(?=[^\W\d_])")
+# Runs of signs inside a word or at its end, where ! and | are punctuation.
+_SIGN_RUN = re.compile(r"(?<=[^\W\d_])(?:[0134578@$!|]+(?=[^\W\d_])|[0134578@$]+(?![\w@$]))")
 _OTHER_SCRIPT = re.compile("[Ͱ-ԯ]")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -51,6 +56,14 @@ def fold(text: str) -> str:
     return _SIGN.sub(lambda m: SIGNS[m[0]], text)
 
 
+def readings(text: str) -> list[str]:
+    """The folded text and, if it differs, the one whose runs of signs are
+    letters too: a digit after a word can be a letter or a number."""
+    text = fold(text)
+    more = _SIGN_RUN.sub(lambda m: "".join(SIGNS[c] for c in m[0]), text)
+    return [text] if more == text else [text, more]
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weights of words and stems (a stem ends in *), exception phrases, and
@@ -93,19 +106,26 @@ def _evidence_column(lexicon: Lexicon):
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
         hits = lexicon.matcher()
-        folded = (fold(t or "") for t in texts)
-        return pd.Series([evidence(t, hits(t)) for t in folded], dtype="float64")
+        return pd.Series([max(evidence(r, hits(r)) for r in readings(t or "")) for t in texts], dtype="float64")
     return of
 
 
 def _word_documents(batches):
-    """Per task, the number of toxic and other documents of each word."""
-    toxic, other = Counter(), Counter()
+    """Per task, the number of other (0), toxic (1) and distinct toxic (2)
+    documents of each word."""
+    counts = Counter(), Counter(), Counter()
     for rows in batches:
-        for text, label in zip(rows["text"], rows["toxic"]):
-            (toxic if label else other).update(set(_WORD.findall(fold(text))))
-    words = list(toxic.keys() | other.keys())
-    yield pd.DataFrame({"term": words, "toxic": [toxic[w] for w in words], "other": [other[w] for w in words]})
+        for text, kind in zip(rows["text"], rows["toxic"]):
+            counts[kind].update({w for r in readings(text) for w in _WORD.findall(r)})
+    words = list(set().union(*counts))
+    yield pd.DataFrame({"term": words} | {name: [c[w] for w in words] for name, c in zip(("other", "toxic", "texts"), counts)})
+
+
+def _least_texts(words: int, toxic: int, rows: int) -> int:
+    """Distinct toxic texts that a term needs, so that at most `CHANCE` of all
+    words without meaning would be found in toxic texts only."""
+    share = min(max(toxic, 1) / max(rows, 1), 0.9)
+    return max(LEAST_DOCS, math.ceil(math.log(max(words, 1) / CHANCE) / -math.log(share)))
 
 
 def _phrases(lexicon: Lexicon):
@@ -131,16 +151,18 @@ def learn_lexicon(labelled: DataFrame, rows: int = LEARNING_ROWS, seed: int = 3)
     ignored; without toxic examples the lexicon is empty."""
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     labelled = labelled.orderBy(F.xxhash64("text", F.lit(seed))).limit(rows).cache()
-    words = (labelled.mapInPandas(_word_documents, "term string, toxic long, other long")
-             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 0 or other > 0"))
+    distinct = keep_first(labelled.where("toxic = 1").select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"]))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "other", "texts")]
+    words = (labelled.unionByName(distinct.select("text", F.lit(2).alias("toxic")))
+             .mapInPandas(_word_documents, "term string, other long, toxic long, texts long").groupBy("term").agg(*sums).cache())
     stems = (words.withColumn("size", F.explode(F.array(*map(F.lit, STEM_LENGTHS)))).where("length(term) >= size")
              .groupBy(F.expr("concat(substring(term, 1, size), '*')").alias("term"))
-             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
-                  F.count(F.when(F.col("toxic") > 0, 1)).alias("endings")))
-    toxic_docs = labelled.where("toxic = 1").count()
-    precise = f"toxic >= {max(LEAST_DOCS, LEAST_SHARE * toxic_docs)} and toxic >= {PRECISION} * (toxic + other)"
+             .agg(*sums, F.count(F.when(F.col("toxic") > 0, 1)).alias("endings")))
+    least = _least_texts(words.count(), labelled.where("toxic = 1").count(), labelled.count())
+    precise = f"texts >= {least} and toxic >= {PRECISION} * (toxic + other)"
     found = (stems.where(f"endings >= {STEM_ENDINGS}").drop("endings").unionByName(words).where(precise)
              .orderBy(F.length("term"), "term").collect())  # bounded by the learning rows
+    words.unpersist()
     terms: dict[str, float] = {}
     for r in sorted(found, key=lambda r: (not r.term.endswith("*"), len(r.term))):
         if not any(r.term[:n] + "*" in terms for n in STEM_LENGTHS if n < len(r.term)):
