@@ -49,9 +49,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _CACHE["up"][:n], _CACHE["down"]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in `data`, the bytes of documents that begin at
-    `offsets` (with the end as last entry), and each document's first word."""
+    `offsets` (with the end as last entry), and each document's first word.
+    `letters` says which byte each byte counts as."""
     n = len(data)
     if n == 0:
         return np.zeros(0, _U), np.zeros(len(offsets), np.int64)
@@ -65,7 +66,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[firsts[1:] - 1] = inside[firsts[1:] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     up, down = _power_tables(n)
-    sums = np.cumsum(_BYTE_CODES[_LOWER[data]] * up, dtype=np.uint64)
+    sums = np.cumsum(_BYTE_CODES[letters[data]] * up, dtype=np.uint64)
     before = np.where(start > 0, sums[start - 1], _U(0))
     return mix((sums[end] - before) * down[start]), np.searchsorted(start, offsets)
 
