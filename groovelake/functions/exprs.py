@@ -43,24 +43,32 @@ def complete_date(col: Column | str) -> Column:
     return F.when(F.year(as_date) >= 1, as_date)
 
 
+# Sign, whole digits, fraction digits and exponent of a decimal number.
+NUMBER_PATTERN = r"^\s*([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,4}))?\s*\z"
+
+
 def to_integral(col: Column | str, spark_type: str = "int") -> Column:
     """Decimal text to an integer type, fraction truncated ('42.0' is 42).
 
     NULL when the text is not a decimal number or its integer part overflows
-    the type. The integer part is taken from the text, so a fraction of any
-    length is cut off exactly; only exponents and a bare fraction need the
-    decimal step.
+    the type. Anything but a plain integer is cut at its decimal point in the
+    text itself, after the exponent has moved the point, so nothing rounds.
     """
     c = _c(col)
-    return F.coalesce(F.regexp_extract(c, r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z", 1).try_cast(spark_type),
-                      c.try_cast("decimal(38,18)").try_cast(spark_type))
+    sign, whole, fraction, exponent = (F.regexp_extract(c, NUMBER_PATTERN, i) for i in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    # No integer type holds 40 digits.
+    digits = F.rpad(F.concat(whole, fraction), F.least(point, F.lit(40)), "0")
+    cut = F.when(point > 0, F.concat(sign, digits)).otherwise("0")
+    return F.coalesce(c.try_cast(spark_type), F.when(c.rlike(NUMBER_PATTERN), cut.try_cast(spark_type)))
 
 
 def to_double(col: Column | str) -> Column:
     """Text to double; 'NaN' reads as NaN, anything else unreadable as NULL,
     including numbers with a type suffix such as 0.5f."""
     c = _c(col)
-    return F.when(~c.rlike(r"[0-9.][fFdD]\s*\z"), c.try_cast("double"))
+    suffixed = ~F.substring(c, -1, 1).between("0", "9") & c.rlike(r"[0-9.][fFdD]\s*\z")
+    return F.when(~suffixed, c.try_cast("double"))
 
 
 def cast_failed(raw: Column, typed: Column) -> Column:

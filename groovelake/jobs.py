@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.functions import exprs as X
 from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY
-from groovelake.operators import analytics, artists, gold, ml, neighbors, quality, validate, versions
+from groovelake.operators import analytics, artists, drift, gold, ml, neighbors, quality, validate, versions
 from groovelake.plans import incremental, refresh
-from groovelake.session import ensure_checkpoint_dir, scratch_path
+from groovelake.session import ensure_checkpoint_dir, materialize, scratch_path
 from groovelake.sources import csv_deliveries, feeds
 
 
@@ -193,6 +193,10 @@ def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_deliveries(feeds.feed_files(spark, base_dir))
 
 
+def delivery_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drift.delivery_feature_drift(silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir))
+
+
 def release_precision_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.release_precision_by_decade(silver_tracks(spark, base_dir))
 
@@ -351,6 +355,11 @@ def collab_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return artists.collab_components(current_tracks(spark, base_dir))
 
 
+def artist_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    narrow = current_tracks(spark, base_dir).select("id", "artists", "id_artists")
+    return artists.artist_influence(materialize(narrow, "credits"))
+
+
 # -------------------------------------------------------------- modelling ----
 
 def audio_feature_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from groovelake.operators.gold import sql_rounded_mean
 from groovelake.operators.validate import SILVER_ARTISTS_SQL
 from groovelake.operators.versions import ARTIST_LATEST_VERSION_SQL, TRACK_LATEST_VERSION_SQL
 from groovelake.operators.graph import connected_components
+from groovelake.operators.influence import page_rank
 from groovelake.operators.joins import join_dimension
 from groovelake.session import materialize
 
@@ -259,6 +260,14 @@ def collab_components(current: DataFrame) -> DataFrame:
         F.col("node").alias("artist_id"), F.col("label").alias("component_id"), "component_size")
 
 
+def artist_influence(current: DataFrame) -> DataFrame:
+    """How central each credited artist is in the network of collaborations:
+    the artist's PageRank, collaborations weighted by their tracks."""
+    credited = track_artist_credits(current).select("artist_id").distinct()
+    pairs = collab_pairs(current).toDF("a", "b", "weight")
+    return page_rank(credited, pairs).toDF("artist_id", "influence")
+
+
 # ------------------------------------------------------- reference SQL ----
 
 _CURRENT = f"({TRACK_LATEST_VERSION_SQL})"

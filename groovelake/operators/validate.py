@@ -8,6 +8,8 @@ the raw row count.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ BAD_SHAPE, BAD_CALENDAR, BAD_CAST = "bad_shape", "bad_calendar", "bad_cast"
 BAD_POPULARITY = "bad_popularity"
 
 
-def typed(column: str, spark_type: str) -> Column:
+def typed(column: Column | str, spark_type: str) -> Column:
     """Typed value of a text column under the silver conversion rules."""
     if spark_type == "double":
         return X.to_double(column)
@@ -47,14 +49,28 @@ def track_cast_failures(types: dict[str, str] = TRACK_TYPES) -> dict[str, Column
     return {c: X.cast_failed(F.col(c), typed(c, t)) for c, t in types.items()}
 
 
+def _typed_values(raw: list[str], spark_type: str) -> Column:
+    """Typed values of several text columns, as an array."""
+    return F.transform(F.array(*raw), lambda text: typed(text, spark_type))
+
+
+def _columns_by_type(types: dict[str, str]) -> dict[str, list[str]]:
+    return {t: [c for c, of in types.items() if of == t] for t in dict.fromkeys(types.values())}
+
+
+def _first_failure(date: Column, values: dict[str, Column], columns: dict[str, list[str]]) -> Column:
+    """First failed check, given the completed date and the typed values."""
+    filled = lambda array: F.size(F.array_compact(array))
+    lost = [filled(F.array(*names)) != filled(values[t]) for t, names in columns.items()]
+    return (F.when(~X.is_partial_date("release_date"), F.lit(BAD_SHAPE))
+            .when(date.isNull(), F.lit(BAD_CALENDAR))
+            .when(functools.reduce(Column.__or__, lost), F.lit(BAD_CAST)))
+
+
 def track_reject_reason(types: dict[str, str] = TRACK_TYPES) -> Column:
     """First failed check of a raw track record, NULL when it is valid."""
-    any_cast_failure = F.lit(False)
-    for failed in track_cast_failures(types).values():
-        any_cast_failure = any_cast_failure | failed
-    return (F.when(~X.is_partial_date("release_date"), F.lit(BAD_SHAPE))
-            .when(X.complete_date("release_date").isNull(), F.lit(BAD_CALENDAR))
-            .when(any_cast_failure, F.lit(BAD_CAST)))
+    columns = _columns_by_type(types)
+    return _first_failure(X.complete_date("release_date"), {t: _typed_values(names, t) for t, names in columns.items()}, columns)
 
 
 def clean_tracks(raw: DataFrame, types: dict[str, str] = TRACK_TYPES) -> tuple[DataFrame, DataFrame]:
@@ -64,12 +80,18 @@ def clean_tracks(raw: DataFrame, types: dict[str, str] = TRACK_TYPES) -> tuple[D
     every input column as read plus `reject_reason`. Nothing is de-duplicated
     or range-checked.
     """
-    classified = raw.withColumn("reject_reason", track_reject_reason(types))
-    silver = (classified.where(F.col("reject_reason").isNull())
-              .withColumns({c: typed(c, t) for c, t in types.items()})
-              .withColumn("release_date_clean", X.complete_date("release_date"))
+    columns = _columns_by_type(types)
+    values = {f"{t}_values": _typed_values(names, t) for t, names in columns.items()}
+    # As the output of a generator, the values are computed once per row: they
+    # can't be copied into the filters and projections that use them.
+    read = raw.select("*", F.inline(F.array(F.struct(
+        X.complete_date("release_date").alias("release_date_clean"), *[v.alias(n) for n, v in values.items()]))))
+    read = read.withColumn("reject_reason", _first_failure(
+        F.col("release_date_clean"), {t: F.col(f"{t}_values") for t in columns}, columns))
+    silver = (read.where(F.col("reject_reason").isNull())
+              .withColumns({c: F.get(f"{t}_values", F.lit(i)) for t, names in columns.items() for i, c in enumerate(names)})
               .select(*SILVER_TRACK_COLUMNS))
-    rejected = (classified.where(F.col("reject_reason").isNotNull())
+    rejected = (read.where(F.col("reject_reason").isNotNull())
                 .select(*TRACK_COLUMNS, *LOADER_COLUMNS, "reject_reason"))
     return silver, rejected
 

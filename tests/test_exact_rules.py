@@ -16,6 +16,8 @@ def test_long_chain_is_one_component(spark):
 
 def test_number_and_date_text(spark):
     rows = [("41.9999999999999999999", 41), ("0042", 42), (" 42 ", 42), ("-1.5", -1), (".5", 0), ("1e3", 1000),
+            ("4.19999999999999999999e1", 41), ("-4.19999999999999999999E1", -41), ("123.9e-1", 12), ("9e-1", 0), ("2147483647.9e0", 2147483647),
+            ("1e10", None), ("0e9", 0), (".", None), ("e5", None), ("+7.", 7), ("1.5e", None),
             ("99999999999", None), ("3:45", None), ("", None), (None, None)]
     df = spark.createDataFrame(rows, "raw string, want int")
     assert df.where(~X.to_integral("raw").eqNullSafe(F.col("want"))).count() == 0
