@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.llm.jaccard_join import keep_first
 from groovelake.llm.packing import pack_documents
-from groovelake.llm.pseudonyms import pseudonymise
+from groovelake.llm.pseudonyms import pseudonymise, secret_key
 from groovelake.llm.tokens import default_tokenizer
 from groovelake.llm.toxicity import drop_toxic, lexicon_from_labels
 from groovelake.session import materialize
@@ -30,7 +30,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the place of personal data, columns unchanged."""
-    return pseudonymise(docs)
+    return pseudonymise(docs, secret_key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Document fingerprints by winnowing, in DataFrame expressions only.
 
-Hashes of all runs of `GRAM` characters are taken, and of every `WINDOW`
-consecutive ones the smallest is kept, the rightmost of equal ones, with its
-position. Any passage of GRAM + WINDOW - 1 characters that two texts share
-therefore leaves a common hash in both fingerprints, in scripts without spaces
-too. White space and case don't count.
+A text is read as units: parts of words of up to four letters, and single signs
+or characters of scripts without spaces. Every unit is hashed once; hashes of runs
+of `GRAM` units are put together from those of half the length. Of every
+`WINDOW` consecutive run hashes the smallest is kept, the rightmost of equal
+ones, with its position. Any passage of GRAM + WINDOW - 1 units that two texts
+share therefore leaves a common hash in both fingerprints. White space and
+case don't count.
 """
 
 from __future__ import annotations
@@ -15,41 +17,43 @@ from pyspark.sql import functions as F
 from groovelake.operators.joins import join_dimension
 from groovelake.session import materialize
 
-GRAM, WINDOW = 16, 32
-# Steps in which minima of longer and longer windows are taken: 4, 16, then 32 hashes.
-_STEPS = ((4, 1), (4, 4), (2, 16))
-# A look ahead from each character, but not from the second half of a surrogate pair.
-_GRAMS = rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{GRAM}}}))"
+GRAM, WINDOW = 4, 8
+# Up to 4 letters, marks and digits of scripts with spaces, or any other character but white space.
+UNIT = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]{1,4}|[^\s\p{Z}]"
 # Low bits of a window's entries hold the position counted down, so that the
 # least entry is the rightmost one of equal hashes.
-_POSITIONS = (1 << 28) - 1
+_POSITIONS = (1 << 31) - 1
+
+
+def _doubled(array: str, apart: int, both) -> Column:
+    """Each entry combined with the one `apart` places on, as far as there is one."""
+    return F.transform(F.slice(array, 1, F.greatest(F.size(array) - apart, F.lit(0))), lambda x, i: both(x, F.get(F.col(array), i + apart)))
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `name`: array of (position, hash), positions in characters
-    from 0 without white space.
+    """Add column `name`: array of (position, hash), positions in units from 0.
 
-    A text with fewer than `GRAM` characters has one hash, of all of them; a
-    null, empty or blank text has none.
+    A text with fewer than `GRAM` units has one hash, of all of them; a null,
+    empty or blank text has none.
     """
-    plain, hashes, *levels = [f"__{name}_{k}" for k in range(3 + len(_STEPS))]
-    df = df.withColumn(plain, F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Z}]+", ""))
-    df = df.withColumn(hashes, F.when(F.length(plain) >= GRAM, F.transform(
-        F.regexp_extract_all(plain, F.lit(_GRAMS), F.lit(1)), lambda g: F.xxhash64(g)))
-        .when(F.length(plain) > 0, F.array(F.xxhash64(plain))).otherwise(F.array().cast("array<bigint>")))
-    df = df.withColumn(levels[0], F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_POSITIONS)).bitwiseOR(
-        (F.lit(_POSITIONS) - i).cast("long"))))
-    grams = F.size(hashes)
-    for below, level, (count, apart) in zip(levels, levels[1:], _STEPS):
-        last = F.size(below) - 1 - (count - 1) * apart
-        df = df.withColumn(level, F.when(grams > WINDOW, F.transform(
-            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-            lambda i: F.least(*[F.get(F.col(below), i + k * apart) for k in range(count)]))))
-    least = F.when(grams > WINDOW, F.col(levels[-1])).when(grams > 0, F.array(F.array_min(levels[0])))
+    units, grams, least = (f"__{name}_{k}" for k in ("units", "grams", "least"))
+    df = df.withColumn(units, F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(UNIT), F.lit(0)), lambda u: F.xxhash64(u)))
+    few = F.when(F.size(units) > 0, F.array(F.xxhash64(units))).otherwise(F.array().cast("array<bigint>"))
+    short = F.size(units) < GRAM
+    size, df = 1, df.withColumn(grams, F.col(units))
+    while size < GRAM:
+        df, size = df.withColumn(grams, _doubled(grams, size, F.xxhash64)), 2 * size
+    df = df.withColumn(grams, F.when(short, few).otherwise(F.col(grams)))
+    df = df.withColumn(least, F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~_POSITIONS)).bitwiseOR((F.lit(_POSITIONS) - i).cast("long"))))
+    whole, size = F.size(grams) <= WINDOW, 1
+    df = df.withColumn(least, F.when(whole & (F.size(grams) > 0), F.array(F.array_min(least))).otherwise(F.col(least)))
+    while size < WINDOW:
+        # A short text's only entry stays.
+        df = df.withColumn(least, F.when(whole, F.col(least)).otherwise(_doubled(least, size, F.least)))
+        size *= 2
     position = lambda e: (F.lit(_POSITIONS) - e.bitwiseAND(F.lit(_POSITIONS))).cast("int")
-    kept = F.transform(F.array_distinct(F.coalesce(least, F.array().cast("array<bigint>"))),
-                       lambda e: F.struct(position(e).alias("position"), F.get(F.col(hashes), position(e)).alias("hash")))
-    return df.withColumn(name, kept).drop(plain, hashes, *levels)
+    kept = F.transform(F.array_distinct(least), lambda e: F.struct(position(e).alias("position"), F.get(F.col(grams), position(e)).alias("hash")))
+    return df.withColumn(name, kept).drop(units, grams, least)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -65,32 +69,51 @@ def digest(fingerprint: str) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(F.xxhash64(fingerprint)), 16, "0"), F.lpad(F.hex(F.hash(fingerprint)), 8, "0")))
 
 
+_KEY = ["key", "rest"]
+
+
 def following(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, previous, need): the document before doc_id in descending
-    order (the last precedes the first) and a third of its length."""
-    parts = materialize(docs.select("doc_id", F.floor(F.length(F.coalesce("text", F.lit(""))) / 3).alias("third"))
-                        .repartitionByRange(F.col("doc_id").desc()).withColumn("part", F.spark_partition_id()), "order")
-    order = Window.partitionBy("part").orderBy(F.col("doc_id").desc())
-    inner = parts.select("doc_id", "part", F.lag(F.struct("doc_id", "third")).over(order).alias("before"))
+    """For each document (doc_id, key, rest, text), the key of the document
+    before it in descending order of doc_id, then key, and a third of that
+    one's length. The last document precedes the first."""
+    rank = [F.col("doc_id").desc_nulls_last(), F.col("key")]
+    own = F.struct(*_KEY, "third")
+    parts = materialize(docs.select("doc_id", *_KEY, F.floor(F.length("text") / 3).alias("third")).dropDuplicates(_KEY)
+                        .repartitionByRange(*rank).withColumn("part", F.spark_partition_id()), "order")
+    inner = parts.select(*_KEY, "part", F.lag(own).over(Window.partitionBy("part").orderBy(*rank)).alias("before"))
     # One row per partition: its last document precedes the next partition's first.
-    ends = parts.groupBy("part").agg(F.min_by(F.struct("doc_id", "third"), "doc_id").alias("last"))
+    last = F.max_by(own, F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"), F.col("key")))
+    ends = parts.groupBy("part").agg(last.alias("last"))
     across = Window.orderBy("part")
     final = F.last("last").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     links = ends.select("part", F.coalesce(F.lag("last").over(across), final).alias("earlier"))
     return (inner.join(F.broadcast(links), "part").withColumn("before", F.coalesce("before", "earlier"))
-            .select("doc_id", F.col("before.doc_id").alias("previous"), F.col("before.third").alias("need")))
+            .select(*_KEY, F.col("before.key").alias("to"), F.col("before.rest").alias("to_rest"), F.col("before.third").alias("need")))
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and its edited text, whose last third comes
-    from the start of the next document in descending id order."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sent = join_dimension(docs, following(docs), "doc_id")
+    from the start of the next document in descending id order.
+
+    `docs` needs doc_id and text (null: empty); other columns are ignored.
+    Returns one row per input row: doc_id, n_chars, edited, own and changed
+    (fingerprints), next_hashes. Rows without an id come after all others; rows
+    equal in id and text count as one document and get equal results.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"), F.hash("doc_id", text).alias("rest"))
+    sent = join_dimension(docs.dropDuplicates(_KEY), following(docs), _KEY)
     sent = with_fingerprint(sent, "text", "next_print").select(
-        F.col("previous").alias("doc_id"), F.expr("substring(text, 1, need)").alias("tail"), F.col("next_print.hash").alias("next_hashes"))
-    both = docs.join(sent, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+        F.col("to").alias("key"), F.col("to_rest").alias("rest"), F.expr("substring(text, 1, need)").alias("tail"), F.col("next_print.hash").alias("next_hashes"))
+    both = docs.join(sent, _KEY).withColumn("n_chars", F.length("text").cast("long"))
     both = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 3), tail)"))
-    both = with_fingerprint(with_fingerprint(both, "text", "own"), "edited", "changed")
-    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("own").alias("fingerprint"),
-                       digest("changed").alias("edited_fingerprint"), likeness("own.hash", "changed.hash").alias("near_edited"),
-                       likeness("own.hash", "next_hashes").alias("near_next"))
+    return with_fingerprint(with_fingerprint(both, "text", "own"), "edited", "changed").select(
+        "doc_id", "n_chars", "edited", "own", "changed", "next_hashes")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of all documents and their edited texts, with how alike they are."""
+    found = fingerprint_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("own").alias("fingerprint"),
+                        digest("changed").alias("edited_fingerprint"), likeness("own.hash", "changed.hash").alias("near_edited"),
+                        likeness("own.hash", "next_hashes").alias("near_next"))

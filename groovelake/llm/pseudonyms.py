@@ -10,6 +10,9 @@ hash at a reserved domain. An IBAN keeps its country and gets check digits that
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,9 +179,15 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(_cards_replaced(value, tweak)))
 
 
-def pseudonymise(docs: DataFrame, key: str = "groovelake", counted: str | None = None) -> DataFrame:
+def secret_key() -> str:
+    """The key that PSEUDONYM_KEY holds. Without one, a new random key: equal
+    values then stay linked within a run, but not from one run to the next."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymise(docs: DataFrame, key: str, counted: str | None = None) -> DataFrame:
     """`docs` with pseudonyms in `text`; other columns and null texts stay as
-    they are. `key` selects the permutation: pass a secret of your own.
+    they are. `key` selects the permutation; whoever knows it can reverse it.
     `counted` names a column to add with the number of values replaced."""
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     # Every pattern needs a digit or an @, so most texts end at this short look.
@@ -198,4 +207,4 @@ def pseudonymise(docs: DataFrame, key: str = "groovelake", counted: str | None =
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal data, and how many each has."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return pseudonymise(docs, counted="n_replaced")
+    return pseudonymise(docs, secret_key(), counted="n_replaced")

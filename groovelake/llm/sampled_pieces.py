@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ SHARPNESS, PIECE_PENALTY = 0.25, 0.3
 # Factor per character that keeps long words' weights within range.
 SCALE = 8.0
 MEMORY_WORDS = 100_000
-_BATCH_DOCS = 1000
+_BATCH_DOCS = 250
 # A space or line end begins a word; a word without white space is cut after this many characters.
 _WORD = re.compile(r"[ \n]?[^ \n]{1,32}|[ \n]")
 
@@ -41,23 +42,23 @@ def _extend(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
     return mix(hashes * np.uint64(31) + characters.astype(np.uint64) + np.uint64(1))
 
 
+def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in a text; nothing for control ids."""
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(p[3:5], 16)]) if model.is_byte(i)
+            else b"" if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+
+
 class PieceSampler:
-    """Encodes and decodes texts with the pieces of a SentencePiece model file."""
+    """Encodes texts with the pieces of a SentencePiece model file."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        self._pieces: dict[str, int] = {}
-        self._bytes: list[bytes] = [b""] * size
-        byte_ids = {}
-        for i in range(size):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                byte_ids[int(piece[3:5], 16)] = i
-                self._bytes[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self._pieces[piece.replace(SPACE, " ")] = i
-                self._bytes[i] = piece.replace(SPACE, " ").encode()
+        known = piece_bytes(model)
+        byte_ids = {known[i][0]: i for i in range(size) if model.is_byte(i)}
+        self._pieces = {b.decode(): i for i, b in enumerate(known) if b and not model.is_byte(i)}
         self._byte_ids = [byte_ids[b] for b in range(256)]
         self._weights = PIECE_PENALTY / (1.0 + np.arange(size)) ** SHARPNESS
         self._longest = max(map(len, self._pieces))
@@ -156,8 +157,12 @@ class PieceSampler:
         at, drawn, counts = np.arange(len(state)), [], np.zeros(len(state), np.int64)
         while len(at):
             random = mix(random + np.uint64(0x9E3779B97F4A7C15))
-            chosen = np.searchsorted(sums, state + (random >> np.uint64(11)) / 2.0**53, side="right")
-            chosen = np.minimum(np.maximum(chosen, first[state]), first[state + 1] - 1)
+            point, chosen = state + (random >> np.uint64(11)) / 2.0**53, first[state]
+            # A state has few draws, so stepping through them beats a search.
+            open_ = np.flatnonzero(sums[chosen] <= point)
+            while len(open_):
+                chosen[open_] += 1
+                open_ = open_[sums[chosen[open_]] <= point[open_]]
             drawn.append((at, ids[chosen]))
             counts[at] += 1
             state = back[chosen]
@@ -177,18 +182,20 @@ class PieceSampler:
             out += [i] if i >= 0 else [self._byte_ids[b] for b in chr(-1 - i).encode()]
         return np.array(out, dtype=np.int64)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a segmentation."""
-        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode()
 
+@cache
+def _sampler(path: str) -> PieceSampler:
+    return PieceSampler(path)
 
-_SAMPLERS: dict[str, PieceSampler] = {}
 
+@cache
+def _known_bytes(path: str) -> list[bytes]:
+    return piece_bytes(sentencepiece.SentencePieceProcessor(model_file=path))
 
-def _sampler(path: str) -> PieceSampler:
-    if path not in _SAMPLERS:
-        _SAMPLERS[path] = PieceSampler(path)
-    return _SAMPLERS[path]
+
+def decode_ids(ids: np.ndarray, path: str) -> str:
+    """The text of a segmentation by the model file at `path`."""
+    return b"".join(map(_known_bytes(path).__getitem__, ids.tolist())).decode()
 
 
 def sample_pieces(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
@@ -215,9 +222,8 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """Add `text`, the decoded ids, to the rows of `sample_pieces`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _sampler(model).decode
         for batch in batches:
-            texts = [decode(np.frombuffer(i, "<u4")) for i in batch.column("ids").to_pylist()]
+            texts = [decode_ids(np.frombuffer(i, "<u4"), model) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "ids"]).columns, pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 

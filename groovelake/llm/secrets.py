@@ -35,7 +35,7 @@ FIT_ROWS, DICTIONARY_WORDS = 50_000, 200
 class SecretModel:
     """A fitted forest and the dictionary its coverage feature uses."""
 
-    forest: PipelineModel
+    forest: PipelineModel | None
     words: tuple[str, ...]
 
 
@@ -68,15 +68,19 @@ def _features(found: DataFrame, words: tuple[str, ...]) -> DataFrame:
 
 def fit_secret_model(labelled: DataFrame, trees: int = 20, seed: int = 5) -> SecretModel:
     """Fit on `labelled` findings: text around one finding, source (its path)
-    and secret (boolean). At most `FIT_ROWS` rows are used."""
-    labelled = labelled.select("text", "source", F.col("secret").cast("double").alias("label")).limit(FIT_ROWS).cache()
+    and secret (boolean). At most `FIT_ROWS` rows are used. A model fitted on no
+    findings takes nothing for a secret."""
+    labelled = labelled.select("text", "source", F.col("secret").cast("double").alias("label")).orderBy(F.xxhash64("text")).limit(FIT_ROWS).cache()
     common = (labelled.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z])[a-z]{3,12}(?![a-z0-9])"), 0)).alias("word"))
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS))
     words = tuple(r.word for r in common.collect())
     forest = RandomForestClassifier(featuresCol="features", numTrees=trees, maxDepth=6, seed=seed)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(candidates(labelled), words))
-    model = forest.fit(rows.select("features", "label"))
+    rows = rows.select("features", "label")
+    model = None if rows.isEmpty() else forest.fit(rows)
     labelled.unpersist()
+    if model is None:
+        return SecretModel(None, words)
     return SecretModel(PipelineModel([VectorAssembler(inputCols=FEATURES, outputCol="features"), model]), words)
 
 
@@ -85,6 +89,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     secret, is_secret. `docs` needs doc_id and text, and may have source. Null
     and empty texts have no candidates; repeated rows repeat theirs."""
     docs = docs.select(*[c for c in ("doc_id", "text", "source") if c in docs.columns])
+    if model.forest is None:
+        return candidates(docs).select("doc_id", "candidate", F.lit(0.0).alias("probability"), F.lit(False).alias("is_secret"))
     scored = model.forest.transform(_features(candidates(docs), model.words))
     return (scored.select("doc_id", "candidate", vector_to_array("probability")[1].alias("probability"))
             .withColumn("is_secret", F.col("probability") >= 0.5))

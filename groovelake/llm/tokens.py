@@ -20,7 +20,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Remembered words per Python worker; beyond that the memory is emptied.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 250_000
 # Letters that normalisation leaves alone and that lower-case one by one.
 _PLAIN = re.compile("[\x00-\x1b\x20-\x84\x86-ĩı-ɏ]*")
 _SEPARATORS = re.compile("[\x1c-\x1f]")

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Labelled documents that learning reads at most; more are sampled down to it.
 LEARNING_ROWS = 30_000
+# Labelled documents that one task reads.
+TASK_ROWS = 1000
 # Share of a term's documents that must be toxic; its least number of toxic
 # documents and their least share of all toxic ones, which keeps out words that
 # merely occur in a much copied document; the endings that make a common
@@ -130,7 +132,10 @@ def learn_lexicon(labelled: DataFrame, rows: int = LEARNING_ROWS, seed: int = 3)
     """Learn from `labelled` (text, toxic). Rows with a null in either are
     ignored; without toxic examples the lexicon is empty."""
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    labelled = labelled.orderBy(F.xxhash64("text", F.lit(seed))).limit(rows).cache()
+    labelled = labelled.cache()
+    count = labelled.count()
+    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < min(1.0, rows / max(1, count)) * (1 << 30)
+    everything, labelled = labelled, labelled.where(drawn).repartition(1 + min(rows, count) // TASK_ROWS).cache()
     words = (labelled.mapInPandas(_word_documents, "term string, toxic long, other long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 0 or other > 0"))
     stems = (words.withColumn("size", F.explode(F.array(*map(F.lit, STEM_LENGTHS)))).where("length(term) >= size")
@@ -153,6 +158,7 @@ def learn_lexicon(labelled: DataFrame, rows: int = LEARNING_ROWS, seed: int = 3)
     levels = (labelled.select("toxic", F.round(_evidence_column(lexicon)("text"), 2).alias("level"))
               .groupBy("level").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).collect())
     labelled.unpersist()
+    everything.unpersist()
     best, decision, caught, flagged = 0.0, 1.0, 0, 0
     total = sum(r.toxic for r in levels) or 1
     for r in sorted((r for r in levels if r.level > 0), key=lambda r: -r.level):
