@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing, in DataFrame expressions only.
 
 A text is read as units: parts of words of up to four letters, and single signs
-or characters of scripts without spaces. Every unit is hashed once; hashes of runs
-of `GRAM` units are put together from those of half the length. Of every
+or characters of scripts without spaces. Every unit is hashed once, and each run
+of `GRAM` units gets its hash from theirs. Of every
 `WINDOW` consecutive run hashes the smallest is kept, the rightmost of equal
 ones, with its position. Any passage of GRAM + WINDOW - 1 units that two texts
 share therefore leaves a common hash in both fingerprints. White space and
@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from groovelake.operators.joins import join_dimension
 from groovelake.session import materialize
 
-GRAM, WINDOW = 4, 8
-# Up to 4 letters, marks and digits of scripts with spaces, or any other character but white space.
-UNIT = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]{1,4}|[^\s\p{Z}]"
+GRAM, WINDOW, PART = 4, 8, 4
+# Up to 4 letters and digits of scripts with spaces (Latin to Armenian, combining
+# marks, scripts of India), or any other character but white space.
+UNIT = r"[a-z0-9ß-֏ऀ-෿]{1,4}|[^\s\p{Z}]"
 # Low bits of a window's entries hold the position counted down, so that the
 # least entry is the rightmost one of equal hashes.
 _POSITIONS = (1 << 31) - 1
 
 
-def _doubled(array: str, apart: int, both) -> Column:
-    """Each entry combined with the one `apart` places on, as far as there is one."""
-    return F.transform(F.slice(array, 1, F.greatest(F.size(array) - apart, F.lit(0))), lambda x, i: both(x, F.get(F.col(array), i + apart)))
+def _runs(array: str, count: int, apart: int, joined) -> Column:
+    """`joined` of `count` entries, `apart` places from each other, from each place on."""
+    left = F.greatest(F.size(array) - (count - 1) * apart, F.lit(0))
+    return F.transform(F.slice(array, 1, left), lambda x, i: joined(x, *[F.get(F.col(array), i + k * apart) for k in range(1, count)]))
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -39,18 +41,13 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     units, grams, least = (f"__{name}_{k}" for k in ("units", "grams", "least"))
     df = df.withColumn(units, F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(UNIT), F.lit(0)), lambda u: F.xxhash64(u)))
     few = F.when(F.size(units) > 0, F.array(F.xxhash64(units))).otherwise(F.array().cast("array<bigint>"))
-    short = F.size(units) < GRAM
-    size, df = 1, df.withColumn(grams, F.col(units))
-    while size < GRAM:
-        df, size = df.withColumn(grams, _doubled(grams, size, F.xxhash64)), 2 * size
-    df = df.withColumn(grams, F.when(short, few).otherwise(F.col(grams)))
+    df = df.withColumn(grams, F.when(F.size(units) < GRAM, few).otherwise(_runs(units, GRAM, 1, F.xxhash64)))
     df = df.withColumn(least, F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~_POSITIONS)).bitwiseOR((F.lit(_POSITIONS) - i).cast("long"))))
-    whole, size = F.size(grams) <= WINDOW, 1
-    df = df.withColumn(least, F.when(whole & (F.size(grams) > 0), F.array(F.array_min(least))).otherwise(F.col(least)))
-    while size < WINDOW:
-        # A short text's only entry stays.
-        df = df.withColumn(least, F.when(whole, F.col(least)).otherwise(_doubled(least, size, F.least)))
-        size *= 2
+    one = F.size(grams) <= WINDOW
+    # A window's least entry is the least of its parts' least entries.
+    df = df.withColumn(least, F.when(one, F.col(least)).otherwise(_runs(least, PART, 1, F.least)))
+    df = df.withColumn(least, F.when(~one, _runs(least, WINDOW // PART, PART, F.least)).when(F.size(grams) > 0, F.array(F.array_min(least)))
+                       .otherwise(F.col(least)))
     position = lambda e: (F.lit(_POSITIONS) - e.bitwiseAND(F.lit(_POSITIONS))).cast("int")
     kept = F.transform(F.array_distinct(least), lambda e: F.struct(position(e).alias("position"), F.get(F.col(grams), position(e)).alias("hash")))
     return df.withColumn(name, kept).drop(units, grams, least)
@@ -102,9 +99,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"), F.hash("doc_id", text).alias("rest"))
-    sent = join_dimension(docs.dropDuplicates(_KEY), following(docs), _KEY)
+    sent = join_dimension(docs, following(docs), _KEY)
     sent = with_fingerprint(sent, "text", "next_print").select(
-        F.col("to").alias("key"), F.col("to_rest").alias("rest"), F.expr("substring(text, 1, need)").alias("tail"), F.col("next_print.hash").alias("next_hashes"))
+        F.col("to").alias("key"), F.col("to_rest").alias("rest"), F.expr("substring(text, 1, need)").alias("tail"), F.col("next_print.hash").alias("next_hashes")).dropDuplicates(_KEY)
     both = docs.join(sent, _KEY).withColumn("n_chars", F.length("text").cast("long"))
     both = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 3), tail)"))
     return with_fingerprint(with_fingerprint(both, "text", "own"), "edited", "changed").select(
