@@ -7,9 +7,10 @@ matrix products of blocks, each block pair in its own task, and a task returns
 link counts and a spanning set of links rather than all pairs. Every reported
 link has an exact double-precision cosine of at least the threshold.
 
-The border width (`BORDER_SIGMAS`) covers four standard deviations of the
-difference that two vectors at the threshold show towards a pair of centres, so
-practically all links are found; tests measure recall against brute force.
+The border between two cells covers four standard deviations (`BORDER_SIGMAS`)
+of the difference that two vectors at the threshold show towards their centres.
+That spread comes from the sample's covariance, so practically all links are
+found on uneven vectors too; tests measure recall against brute force.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ BLOCK_ROWS = 1024
 BORDER_SIGMAS = 4.0
 # Sampled vectors per cell when fitting the cell centres.
 FIT_ROWS_PER_CELL = 32
+# Sampled vectors, whatever the size of the table, that give the covariance.
+COVARIANCE_ROWS = 4096
+# Similarities to centres that a task holds at once.
+PLACED_AT_ONCE = 1 << 22
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -39,8 +44,9 @@ def unit_rows(vectors) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _fit_centres(vectors: DataFrame, rows: int, seed: int) -> np.ndarray | None:
-    """Unit centres of ceil(sqrt(rows)) cells, or None when one block holds all rows."""
+def _fit_centres(vectors: DataFrame, rows: int, seed: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Unit centres of ceil(sqrt(rows)) cells and the covariance of the unit
+    vectors, scaled to trace one; None when one block holds all rows."""
     if rows <= BLOCK_ROWS:
         return None
     cells = math.ceil(math.sqrt(rows))
@@ -48,23 +54,38 @@ def _fit_centres(vectors: DataFrame, rows: int, seed: int) -> np.ndarray | None:
     sample = (vectors.sample(min(1.0, FIT_ROWS_PER_CELL * cells / rows), seed)
               .select(array_to_vector(F.transform("embedding", lambda v: v.cast("double") / scale)).alias("features")))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(sample)
-    return unit_rows(model.clusterCenters())
-
-
-def _cells(centres: np.ndarray | None, threshold: float):
+    spread = vectors.sample(min(1.0, COVARIANCE_ROWS / rows), seed + 1).select("embedding").collect()
+    covariance = np.atleast_2d(np.cov(unit_rows([r[0] for r in spread]), rowvar=False))
+    return unit_rows(model.clusterCenters()), covariance / np.trace(covariance)
+
+
+def _visits(x: np.ndarray, centres: np.ndarray, covariance: np.ndarray, threshold: float):
+    """Home cell and visited cells of unit vectors, a slice of rows at a time."""
+    turned = centres @ covariance
+    own = (turned * centres).sum(axis=1)
+    step = max(1, PLACED_AT_ONCE // len(centres))
+    homes, visits = [], []
+    for part in (x[i:i + step] for i in range(0, len(x), step)):
+        near = part @ centres.T
+        home = near.argmax(axis=1)
+        variance = np.maximum(own[home][:, None] + own - 2 * turned[home] @ centres.T, 0)
+        border = BORDER_SIGMAS * np.sqrt((1 - threshold) / 2 * variance)
+        inside = near >= near.max(axis=1, keepdims=True) - border
+        homes.append(home)
+        visits += [np.flatnonzero(r).tolist() for r in inside]
+    return np.concatenate(homes), visits
+
+
+def _cells(fitted: tuple[np.ndarray, np.ndarray] | None, threshold: float):
     def run(batches):
         for rows in batches:
             if rows.empty:
                 continue
             x = unit_rows(rows["embedding"])
-            if centres is None:
+            if fitted is None:
                 home, visits = np.zeros(len(x), np.int64), [[0]] * len(x)
             else:
-                border = BORDER_SIGMAS * math.sqrt((1 - threshold) / x.shape[1])
-                near = x @ centres.T
-                home = near.argmax(axis=1)
-                inside = near >= near.max(axis=1, keepdims=True) - border
-                visits = [np.flatnonzero(r).tolist() for r in inside]
+                home, visits = _visits(x, *fitted, threshold)
             yield pd.DataFrame({"id": rows["id"], "copies": rows["copies"], "home": home, "visits": visits,
                                 "unit": [r.tobytes() for r in x]})
     return run

@@ -8,10 +8,15 @@ come from two rounds of distributed histograms for all nodes of a level at
 once, so the driver sees a bounded number of counts. All dimensions derive from
 the text, so equal texts stay together, except where one such group is large
 enough to unbalance the shards; then it is split by doc_id.
+
+A document too long for an even cut is dealt out before the tree is built. There
+are few of them at any input size, and each leaf's target is what its shard then
+still lacks, so shards come out even whatever the lengths.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +30,9 @@ VALUE_BITS, HASH_BITS = 12, 28
 DIMENSIONS = ("by_length", "by_letters", "by_hash")
 # Share of a shard's target that a group of equal texts may be off before it is split.
 TOLERANCE = 0.002
+# Longer documents, as a share of a shard's target, are dealt out first. A cut
+# beside a shorter one errs by half of it at most, which is the tolerance.
+LONG = 2 * TOLERANCE
 SLOT_PARTS = 64
 
 
@@ -104,6 +112,26 @@ def _find_cuts(rows: DataFrame, goals: dict[int, float], slack: float) -> list[S
     return out
 
 
+def _deal_long(rows: DataFrame, shards: int, target: float) -> DataFrame:
+    """Shards for documents longer than LONG * target, each time the largest to
+    the emptiest shard. Their sizes fit in the driver, as at most shards / LONG
+    such documents exist. Equal texts are dealt as one, in portions of a quarter
+    of the target."""
+    same = ["size", "by_hash", "text_crc32"]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy("doc_id")) - 1
+    portions = (rows.where(F.col("size") > LONG * target)
+                .withColumn("portion", F.floor(copy * F.col("size") / (target / 4)))
+                .withColumn("bytes", F.sum("size").over(Window.partitionBy(*same, "portion")))
+                .withColumn("turn", F.dense_rank().over(Window.orderBy(F.desc("bytes"), *same, "portion"))))
+    emptiest, turns = [(0, i) for i in range(shards)], []
+    for r in portions.groupBy("turn").agg(F.first("bytes").alias("bytes")).orderBy("turn").collect():
+        filled, shard = emptiest[0]
+        turns.append(str(shard))
+        heapq.heapreplace(emptiest, (filled + r.bytes, shard))
+    shard = F.element_at(F.split(F.lit(" ".join(turns)), " "), F.col("turn")).cast("int")
+    return portions.select("doc_id", "size", "text_crc32", shard.alias("shard"))
+
+
 def assign_shards(docs: DataFrame, shards: int = 40, overhead: int = 16) -> DataFrame:
     """Put every document into one of `shards` shards of near equal bytes.
 
@@ -113,25 +141,32 @@ def assign_shards(docs: DataFrame, shards: int = 40, overhead: int = 16) -> Data
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + overhead
     scratch = Scratch(docs.sparkSession)
-    rows = scratch.store(_points(docs, size).withColumn("node", F.lit(1)), "points")
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    points = scratch.store(_points(docs, size).withColumn("node", F.lit(1)), "points")
+    total = points.agg(F.sum("size")).first()[0] or 0
+    target = total / shards
+    long = scratch.store(_deal_long(points, shards, target), "long-documents")
+    filled = {r.shard: r.bytes for r in long.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
+    room = [max(0.0, target - filled.get(i, 0)) for i in range(shards)]
+    rows = points.where(F.col("size") <= LONG * target)
     # Each open node with the first of its shards and their number.
     leaves, level = {}, {1: (0, shards)}
     while level:
         open_nodes = {n: s for n, s in level.items() if s[1] > 1}
         leaves |= {n: s[0] for n, s in level.items() if s[1] == 1}
         sizes = {r.node: r.bytes for r in rows.groupBy("node").agg(F.sum("size").alias("bytes")).collect()}
-        goals = {n: sizes[n] * (s[1] // 2) / s[1] for n, s in open_nodes.items() if n in sizes}
-        splits = _find_cuts(rows, goals, TOLERANCE * total / shards) if goals else []
+        goals = {n: sizes[n] * sum(room[first:first + number // 2]) / (sum(room[first:first + number]) or 1)
+                 for n, (first, number) in open_nodes.items() if n in sizes}
+        splits = _find_cuts(rows, goals, TOLERANCE * target) if goals else []
         if splits:
-            above, rows = rows, scratch.store(rows.withColumn("node", _child(splits)), "points")
+            above, points = points, scratch.store(rows.withColumn("node", _child(splits)), "points")
             scratch.drop(above)
+            rows = points
         level = {}
         for n, (first, number) in open_nodes.items():
             level |= {2 * n: (first, number // 2), 2 * n + 1: (first + number // 2, number - number // 2)}
-    placed = rows.withColumn("shard", _choice(leaves, 0).cast("int")).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS * max(1, total // (1 << 36)))))
-    placed = materialize(placed.select("doc_id", "size", "text_crc32", "shard", "part"), "shards")
+    placed = rows.select("doc_id", "size", "text_crc32", _choice(leaves, 0).cast("int").alias("shard"))
+    placed = placed.unionByName(long).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS * max(1, total // (1 << 36)))))
+    placed = materialize(placed, "shards")
     order = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("rows")).select(
         "shard", "part", F.coalesce(F.sum("rows").over(order), F.lit(0)).alias("before"))
