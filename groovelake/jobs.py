@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.functions import exprs as X
 from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY
-from groovelake.operators import analytics, artists, drift, gold, ml, neighbors, quality, validate, versions
+from groovelake.operators import analytics, artists, drift, gold, ml, neighbors, profile, quality, validate, versions
 from groovelake.plans import incremental, refresh
 from groovelake.session import ensure_checkpoint_dir, materialize, scratch_path
 from groovelake.sources import csv_deliveries, feeds
@@ -111,6 +111,15 @@ def track_history(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return feeds.read_table(spark, out_dir)
 
 
+def catalogue_publication_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write which version of each track the catalogue showed at any moment, and
+    read it. The table is replaced as a whole, so a rerun adds no rows."""
+    out_dir = out_dir or scratch_path(spark, "publication-history")
+    feeds.write_table(versions.publication_history(
+        silver_tracks(spark, base_dir), feeds.feed_files(spark, base_dir), ["popularity"]), out_dir)
+    return feeds.read_table(spark, out_dir)
+
+
 def artist_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.history(silver_artists(spark, base_dir), feeds.feed_files(spark, base_dir),
                             ["followers", "popularity"])
@@ -133,6 +142,14 @@ def validation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
                                     feeds.raw_artists(spark, base_dir))
 
 
+def raw_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How full, varied and long the values of every delivered column are."""
+    tables = {"track_feed": feeds.TRACK_COLUMNS, "artist_feed": feeds.ARTIST_COLUMNS}
+    frames = [profile.column_profile(feeds.read_table(spark, feeds.table_path(base_dir, name)), name, columns)
+              for name, columns in tables.items()]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {"track_feed": feeds.raw_tracks(spark, base_dir),
               "artist_feed": feeds.raw_artists(spark, base_dir),

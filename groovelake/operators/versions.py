@@ -94,6 +94,28 @@ def first_last_changes(silver: DataFrame, files: DataFrame, measure: str,
                       (last - first).alias("delta"), "files")
 
 
+def publication_history(silver: DataFrame, files: DataFrame, measures: list[str], key: str = "id") -> DataFrame:
+    """Which record the current table showed for each key, and when.
+
+    A file counts from its `delivered_at` on; files that arrive at the same
+    moment arrive together. A record appears when it is later in version order
+    than all that arrived before it, and stands until the next one appears. A
+    late file overtaken by a newer snapshot therefore leaves no row. The window
+    holds at most one row per delivery of a key.
+    """
+    per_file = (silver.groupBy(key, "file_id")
+                .agg(F.max(F.struct("line_no", *measures)).alias("v"))
+                .select(key, "file_id", "v.*"))
+    arrived = join_dimension(per_file, files.select("file_id", "extracted_at", "delivered_at"), "file_id")
+    best = arrived.groupBy(key, "delivered_at").agg(F.max(F.struct(*VERSION_ORDER, *measures)).alias("v"))
+    order = Window.partitionBy(key).orderBy("delivered_at")
+    earlier = F.max("v").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    shown = best.withColumn("earlier", earlier).where(F.col("earlier").isNull() | (F.col("v") > F.col("earlier")))
+    return shown.select(key, F.col("delivered_at").alias("shown_from"),
+                        F.lead("delivered_at").over(order).alias("shown_to"),
+                        *[F.col(f"v.{c}").alias(c) for c in ("file_id", "line_no", *measures)])
+
+
 def changes_since(silver: DataFrame, files: DataFrame, since: dt.datetime, key: str = "id") -> DataFrame:
     """Keys that are new or have other content than at `since`: their current
     content, `change` ('added' or 'changed') and the names of the columns that
@@ -175,3 +197,15 @@ SELECT * FROM (
   LEFT JOIN ({sql_latest(SILVER_TRACKS_SQL, SILVER_TRACK_COLUMNS, "2025-10-01 00:00:00+00")}) o ON o.id = n.id) c
 WHERE change = 'added' OR len(changed_columns) > 0
 """
+
+# A record appears unless one later in version order had arrived by then.
+CATALOGUE_PUBLICATION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT s.id, s.file_id, s.line_no, s.popularity, f.extracted_at, f.delivered_at
+           FROM ({SILVER_TRACKS_SQL}) s JOIN feed_files f ON f.file_id = s.file_id)
+SELECT id, delivered_at AS shown_from, lead(delivered_at) OVER (PARTITION BY id ORDER BY delivered_at) AS shown_to,
+       file_id, line_no, popularity
+FROM v WHERE NOT EXISTS (
+  SELECT 1 FROM v w WHERE w.id = v.id AND w.delivered_at <= v.delivered_at
+    AND (w.extracted_at > v.extracted_at OR (w.extracted_at = v.extracted_at
+         AND (w.file_id > v.file_id OR (w.file_id = v.file_id AND w.line_no > v.line_no)))))
+"""

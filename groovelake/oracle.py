@@ -8,7 +8,7 @@ names (track_feed, artist_feed, feed_files).
 from __future__ import annotations
 
 from groovelake import jobs
-from groovelake.operators import analytics, artists, drift, gold, quality, validate, versions
+from groovelake.operators import analytics, artists, drift, gold, profile, quality, validate, versions
 from groovelake.plans import refresh
 from groovelake.sources import csv_deliveries
 
@@ -76,6 +76,8 @@ ORACLE_SQL: dict[str, str] = {
     "genre_popularity_trend": artists.GENRE_POPULARITY_TREND_SQL,
     "artist_popularity_history_by_genre": artists.ARTIST_POPULARITY_HISTORY_BY_GENRE_SQL,
     "artist_gold_refresh": refresh.ARTIST_GOLD_REFRESH_SQL,
+    "catalogue_publication_history": versions.CATALOGUE_PUBLICATION_HISTORY_SQL,
+    "raw_column_profile": profile.RAW_COLUMN_PROFILE_SQL,
     "delivery_feature_drift": drift.DELIVERY_FEATURE_DRIFT_SQL,
     **jobs.OPERATOR_SQL,
 }
