@@ -431,8 +431,9 @@ def csv_scan_inferred(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def incremental_silver_tracks(spark: SparkSession, base_dir: str, target: str | None = None,
-                              files_per_run: int | None = 1) -> DataFrame:
-    """Load pending track files into silver run by run; the committed silver."""
+                              files_per_run: int | None = None) -> DataFrame:
+    """Load all pending track files into silver, in one run unless
+    `files_per_run` is given; the committed silver."""
     ensure_checkpoint_dir(spark)
     target = target or scratch_path(spark, "incremental")
     incremental.load_all(spark, feeds.raw_tracks(spark, base_dir),

@@ -77,7 +77,10 @@ def load_run(spark: SparkSession, raw_tracks: DataFrame, files: DataFrame, targe
 
 def load_all(spark: SparkSession, raw_tracks: DataFrame, files: DataFrame, target: str,
              files_per_run: int | None = None) -> int:
-    """Run until no pending file is left; returns the runs made."""
+    """Run until no pending file is left; returns the runs made.
+
+    Each run scans the raw table once, so a smaller `files_per_run` loses less
+    work when a run is stopped but reads more."""
     runs = 0
     while load_run(spark, raw_tracks, files, target, files_per_run) > 0:
         runs += 1
@@ -85,9 +88,10 @@ def load_all(spark: SparkSession, raw_tracks: DataFrame, files: DataFrame, targe
 
 
 def _committed(spark: SparkSession, target: str, table: str) -> DataFrame:
-    runs = [r["run_id"] for r in loaded_files(spark, target).select("run_id").distinct().collect()]
-    df = spark.read.parquet(_paths(target)[table])
-    return df.where(F.col("run_id").isin(runs)).drop("run_id")
+    # The join on the partition column lets Spark skip the folders of other runs.
+    runs = loaded_files(spark, target).select("run_id").distinct()
+    records = spark.read.parquet(_paths(target)[table])
+    return join_dimension(records, runs, "run_id", "left_semi").drop("run_id")
 
 
 def committed_silver(spark: SparkSession, target: str) -> DataFrame:

@@ -136,16 +136,35 @@ def combine_versions(current: DataFrame | None, batch_best: DataFrame, key: str
                                 if c not in (key, "versions")], "versions").select(*columns)
 
 
+def _bucket_versions(spark: SparkSession, out_dir: str, below: int | None = None) -> dict[int, int] | None:
+    """The batch that last wrote each bucket; None before the first batch."""
+    layout = latest_version(spark, os.path.join(out_dir, "layout"), below)
+    return None if layout is None else {r["bucket"]: r["version"] for r in layout.collect()}
+
+
+def _read_buckets(spark: SparkSession, out_dir: str, found: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets, each at its given version."""
+    empty = spark.read.parquet(os.path.join(out_dir, "columns"))
+    paths = [os.path.join(batch_path(os.path.join(out_dir, "current"), version), f"bucket={bucket}")
+             for bucket, version in sorted(found.items())]
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+
 def upsert_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
-                  clean=validate.silver_tracks, key: str = "id",
+                  clean=validate.silver_tracks, key: str = "id", buckets: int = 64,
                   available_now: bool = True) -> StreamingQuery:
-    """Merge valid records of each batch into `out_dir/current` keyed by `key`.
+    """Merge valid records of each batch into the current table keyed by `key`.
+
+    The table is cut into `buckets` by key hash. A batch reads and rewrites
+    only the buckets that its records fall into, under
+    `out_dir/current/batch_id=<n>/bucket=<b>`, and then records in
+    `out_dir/layout` which batch holds each bucket's newest version. That
+    record makes the batch visible. `buckets` must stay the same for a table's
+    life; choose it so that one bucket fits a task.
 
     A file already merged by an earlier batch is skipped, so replaying a
-    delivery changes nothing; each batch writes a new version of the table
-    and the list of files it merged.
+    delivery changes nothing.
     """
-    current_root = os.path.join(out_dir, "current")
     merged_root = os.path.join(out_dir, "merged_files")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -153,17 +172,30 @@ def upsert_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint:
         batch = batch.persist()
         done = read_batches(spark, merged_root, below=batch_id)
         fresh = batch if done is None else batch.join(done.select("file_id"), "file_id", "left_anti")
-        best = versions.latest_version(clean(fresh), files, key)
-        current = combine_versions(latest_version(spark, current_root, below=batch_id), best, key)
-        write_table(current, batch_path(current_root, batch_id))
+        best = versions.latest_version(clean(fresh), files, key).persist()
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        touched = [r["bucket"] for r in best.select(bucket.alias("bucket")).distinct().collect()]
+        layout = _bucket_versions(spark, out_dir, below=batch_id)
+        if layout is None:
+            write_table(best.limit(0), os.path.join(out_dir, "columns"))
+            layout = {}
+        old = {b: layout[b] for b in touched if b in layout}
+        merged = combine_versions(_read_buckets(spark, out_dir, old) if old else None, best, key)
+        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(batch_path(os.path.join(out_dir, "current"), batch_id)))
         write_table(fresh.select("file_id").distinct(), batch_path(merged_root, batch_id))
+        layout.update(dict.fromkeys(touched, batch_id))
+        write_table(spark.createDataFrame(sorted(layout.items()), "bucket int, version long"),
+                    batch_path(os.path.join(out_dir, "layout"), batch_id))
+        best.unpersist()
         batch.unpersist()
     return _start(stream, merge, checkpoint, available_now=available_now)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    df = latest_version(spark, os.path.join(out_dir, "current"))
-    return None if df is None else df.drop("batch_id")
+    """The merged table; None before the first batch."""
+    layout = _bucket_versions(spark, out_dir)
+    return None if layout is None else _read_buckets(spark, out_dir, layout)
 
 
 # ------------------------------------------------------- decade summary ----
