@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.functions import exprs as X
 from groovelake.functions.bands import INSTRUMENTALNESS, POPULARITY
-from groovelake.operators import analytics, artists, drift, gold, ml, neighbors, profile, quality, validate, versions
-from groovelake.plans import incremental, refresh
+from groovelake.operators import (
+    analytics, artists, drift, gold, ml, neighbors, profile, quality, training, validate, versions)
+from groovelake.plans import incremental, refresh, withdrawal
 from groovelake.session import ensure_checkpoint_dir, materialize, scratch_path
 from groovelake.sources import csv_deliveries, feeds
 
@@ -125,6 +126,12 @@ def artist_history(spark: SparkSession, base_dir: str) -> DataFrame:
                             ["followers", "popularity"])
 
 
+def track_version_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-delivered track versions with what was known at their snapshots."""
+    return training.track_version_features(silver_tracks(spark, base_dir), silver_artists(spark, base_dir),
+                                           feeds.feed_files(spark, base_dir))
+
+
 def popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.first_last_changes(silver_tracks(spark, base_dir),
                                        feeds.feed_files(spark, base_dir), "popularity")
@@ -407,6 +414,19 @@ def medallion_refresh_with_artists(spark: SparkSession, base_dir: str,
                            raw_artists=feeds.raw_artists(spark, base_dir))
 
 
+def withdraw_delivery(spark: SparkSession, base_dir: str, withdrawn: list[int] | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Build the tables, take the files `withdrawn` (the tracks file delivered
+    last unless given) back out of them, and return the tracks that changed."""
+    files = feeds.feed_files(spark, base_dir)
+    built = scratch_path(spark, "before-withdrawal")
+    refresh.refresh(spark, feeds.raw_tracks(spark, base_dir), built)
+    silver = feeds.read_table(spark, f"{built}/silver_tracks")
+    feeds.write_table(versions.latest_version(silver, files), f"{built}/current_tracks")
+    withdrawn = withdrawal.last_delivered(files) if withdrawn is None else withdrawn
+    return withdrawal.withdraw(spark, built, files, withdrawn, out_dir or scratch_path(spark, "after-withdrawal"))
+
+
 def artist_gold_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the current tables and the artist and genre summaries; rows per table."""
     out_dir = out_dir or scratch_path(spark, "artist-gold")

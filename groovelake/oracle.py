@@ -8,8 +8,8 @@ names (track_feed, artist_feed, feed_files).
 from __future__ import annotations
 
 from groovelake import jobs
-from groovelake.operators import analytics, artists, drift, gold, profile, quality, validate, versions
-from groovelake.plans import refresh
+from groovelake.operators import analytics, artists, drift, gold, profile, quality, training, validate, versions
+from groovelake.plans import refresh, withdrawal
 from groovelake.sources import csv_deliveries
 
 ORACLE_SQL: dict[str, str] = {
@@ -79,5 +79,7 @@ ORACLE_SQL: dict[str, str] = {
     "catalogue_publication_history": versions.CATALOGUE_PUBLICATION_HISTORY_SQL,
     "raw_column_profile": profile.RAW_COLUMN_PROFILE_SQL,
     "delivery_feature_drift": drift.DELIVERY_FEATURE_DRIFT_SQL,
+    "track_version_features": training.TRACK_VERSION_FEATURES_SQL,
+    "withdraw_delivery": withdrawal.WITHDRAW_DELIVERY_SQL,
     **jobs.OPERATOR_SQL,
 }
