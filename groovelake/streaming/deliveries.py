@@ -1,15 +1,17 @@
 """Structured Streaming jobs over arriving delivery files.
 
 Deliveries land in a folder as one Parquet file per delivered CSV file, in
-arrival order; the file source picks them up oldest first, a bounded number
-per micro-batch. Each job checkpoints its progress under a checkpoint
+arrival order; the file source picks them up oldest first, as many per
+micro-batch as fit a bounded size. A backlog of many small deliveries thus
+takes few batches, and no batch reads what all batches before it wrote. Each
+job checkpoints its progress under a checkpoint
 folder, and every sink write is keyed by the micro-batch id:
 
 * a batch writes to `<table>/batch_id=<n>` with overwrite, so a batch that
   is re-run after a stop replaces its own output instead of adding to it;
-* merged state (current catalogue, per-day counts) is versioned the same
-  way: batch n reads the newest complete version below n and writes
-  version n.
+* running state (the runs of the current catalogue, merged files, per-day
+  counts) is versioned the same way: batch n reads the newest complete
+  version below n and writes version n.
 
 Together with Spark's offset and commit logs this gives exactly-once
 results: after a stop and restart no record is lost or written twice.
@@ -30,6 +32,11 @@ from groovelake.operators.joins import join_dimension
 from groovelake.sources.feeds import LOADER_COLUMNS, empty_as_null, string_schema, write_table
 
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+# Bytes of delivery files taken into one micro-batch.
+BATCH_BYTES = 512 * 1024 ** 2
+# So many runs of the same level are merged into one of the next level.
+RUNS_PER_LEVEL = 4
+
 
 
 def raw_schema(columns: list[str]) -> T.StructType:
@@ -40,12 +47,13 @@ def raw_schema(columns: list[str]) -> T.StructType:
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, columns: list[str],
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream of raw records from delivery files landing in `landing_dir`,
-    oldest file first; empty text reads as NULL."""
-    stream = (spark.readStream.schema(raw_schema(columns))
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
+    oldest file first; empty text reads as NULL. A micro-batch takes the files
+    that fit `bytes_per_batch`, at least one, or exactly `files_per_batch`."""
+    limit = (("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None
+             else ("maxFilesPerTrigger", files_per_batch))
+    stream = spark.readStream.schema(raw_schema(columns)).option(*limit).parquet(landing_dir)
     return stream.select(*[empty_as_null(c) for c in columns], *LOADER_COLUMNS)
 
 
