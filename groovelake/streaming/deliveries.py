@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ from groovelake.operators import gold, validate, versions
 from groovelake.operators.joins import join_dimension
 from groovelake.sources.feeds import LOADER_COLUMNS, empty_as_null, string_schema, write_table
 
-_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 # Bytes of delivery files taken into one micro-batch.
 BATCH_BYTES = 512 * 1024 ** 2
 # So many runs of the same level are merged into one of the next level.
 RUNS_PER_LEVEL = 4
 
+_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
 
 def raw_schema(columns: list[str]) -> T.StructType:
@@ -69,25 +70,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def complete_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under `root` whose write finished (has a _SUCCESS marker)."""
+def _batches(spark: SparkSession, root: str, below: int | None = None) -> Iterator[int]:
+    """Batch ids under `root` whose write finished (has a _SUCCESS marker), newest first."""
     fs, hpath, jvm = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        m = _BATCH_DIR.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
+    found = [_BATCH_DIR.match(status.getPath().getName()) for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    for i in sorted((int(m.group(1)) for m in found if m), reverse=True):
+        if (below is None or i < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(batch_path(root, i), "_SUCCESS")):
+            yield i
+
+
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of all finished batches under `root`, in order."""
+    return sorted(_batches(spark, root))
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
     """The newest complete version under `root` (below batch `below`)."""
-    ids = [i for i in complete_batches(spark, root) if below is None or i < below]
-    if not ids:
-        return None
-    return spark.read.parquet(batch_path(root, ids[-1]))
+    newest = next(_batches(spark, root, below), None)
+    return None if newest is None else spark.read.parquet(batch_path(root, newest))
 
 
 def read_batches(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
@@ -238,6 +238,9 @@ def day_counts_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpo
     Running counts are versioned under `out_dir/state` (one row per day)."""
     state_root = os.path.join(out_dir, "state")
     allowance = F.make_interval(hours=F.lit(allowance_hours))
+        # A day was emitted by the batch that moved the clock past its allowance.
+        due = F.to_timestamp(F.date_add("day", 1)) + allowance < F.col("clock")
+        partial = partial.withColumn("emitted", F.lit(False))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -245,26 +248,22 @@ def day_counts_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpo
         day = F.to_date("extracted_at")
         deadline = F.to_timestamp(F.date_add(day, 1)) + allowance
         recs = (join_dimension(batch, times, "file_id")
-                .withColumns({"day": day, "late": F.col("delivered_at") > deadline}).persist())
+                .withColumns({"day": day, "late": F.col("delivered_at") > deadline}))
         write_table(recs.where("late"), batch_path(os.path.join(out_dir, "late"), batch_id))
         partial = recs.groupBy("day").agg(F.count_if(~F.col("late")).alias("on_time_records"),
                                           F.count_if(F.col("late")).alias("late_records"),
                                           F.max("delivered_at").alias("clock"))
         prev = latest_version(spark, state_root, below=batch_id)
-        both = partial if prev is None else prev.select(*partial.columns).unionByName(partial)
+        both = partial if prev is None else (
+            prev.select("day", "on_time_records", "late_records", "clock", due.alias("emitted")).unionByName(partial))
         state = both.groupBy("day").agg(F.sum("on_time_records").alias("on_time_records"),
                                         F.sum("late_records").alias("late_records"),
-                                        F.max("clock").alias("clock"))
+                                        F.max("clock").alias("clock"), F.max("emitted").alias("emitted"))
         # The state holds one row per day, so a window over all of it is small.
-        state = state.withColumn("clock", F.max("clock").over(Window.partitionBy())).checkpoint()
-        write_table(state, batch_path(state_root, batch_id))
-        emitted_root = os.path.join(out_dir, "emitted")
-        already = read_batches(spark, emitted_root, below=batch_id)
-        due = state.where(F.to_timestamp(F.date_add("day", 1)) + allowance < F.col("clock"))
-        if already is not None:
-            due = due.join(already.select("day"), "day", "left_anti")
-        write_table(due.select("day", "on_time_records"), batch_path(emitted_root, batch_id))
-        recs.unpersist()
+        write_table(state.withColumn("clock", F.max("clock").over(Window.partitionBy())), batch_path(state_root, batch_id))
+        state = spark.read.parquet(batch_path(state_root, batch_id))
+        write_table(state.where(due & ~F.col("emitted")).select("day", "on_time_records"),
+                    batch_path(os.path.join(out_dir, "emitted"), batch_id))
     return _start(stream, count, checkpoint, available_now=available_now)
 
 

@@ -31,3 +31,13 @@ def test_small_deliveries_share_a_batch(spark, backlog, tmp_path):
     S.day_counts_stream(S.delivery_stream(spark, landing, ARTIST_COLUMNS), files, out, str(tmp_path / "ckpt")).awaitTermination()
     assert len(S.complete_batches(spark, os.path.join(out, "state"))) == 1
     assert [tuple(r)[1:] for r in S.day_counts(spark, out).orderBy("day").collect()] == [(3, 0)] * FILES
+
+
+def test_days_are_emitted_once_over_many_batches(spark, backlog, tmp_path):
+    landing, files = backlog
+    out = str(tmp_path / "out")
+    stream = S.delivery_stream(spark, landing, ARTIST_COLUMNS, files_per_batch=1)
+    S.day_counts_stream(stream, files, out, str(tmp_path / "ckpt")).awaitTermination()
+    emitted = S.read_batches(spark, os.path.join(out, "emitted")).orderBy("day").collect()
+    # The last delivery arrives on day 9 at 5:00, 72 hours after the end of day 5 and before that of day 6.
+    assert [(r["day"].day, r["on_time_records"]) for r in emitted] == [(d, 3) for d in range(1, 6)]
