@@ -113,11 +113,9 @@ def silver_stream(stream: DataFrame, out_dir: str, checkpoint: str,
     """Append valid records to `out_dir/silver` and rejected ones (with
     reason) to `out_dir/quarantine`, batch by batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         silver, rejected = validate.clean_tracks(batch)
         write_table(silver, batch_path(os.path.join(out_dir, "silver"), batch_id))
         write_table(rejected, batch_path(os.path.join(out_dir, "quarantine"), batch_id))
-        batch.unpersist()
     return _start(stream, write, checkpoint, available_now=available_now)
 
 
