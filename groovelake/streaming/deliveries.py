@@ -90,9 +90,9 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return None if newest is None else spark.read.parquet(batch_path(root, newest))
 
 
-def read_batches(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    """Union of all complete batch outputs under `root` (below `below`)."""
-    ids = [i for i in complete_batches(spark, root) if below is None or i < below]
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Union of all complete batch outputs under `root`."""
+    ids = complete_batches(spark, root)
     if not ids:
         return None
     return spark.read.parquet(*[batch_path(root, i) for i in ids])
@@ -128,45 +128,37 @@ def read_stream_table(spark: SparkSession, out_dir: str, table: str,
 
 # --------------------------------------------------------------- upsert ----
 
-def combine_versions(current: DataFrame | None, batch_best: DataFrame, key: str = "id") -> DataFrame:
-    """Merge per-key winners: the later version wins, version counts add."""
-    if current is None:
-        return batch_best
-    columns = batch_best.columns
-    payload = [c for c in columns if c not in (key, "extracted_at", "file_id", "line_no", "versions")]
-    both = current.select(*columns).unionByName(batch_best)
-    merged = both.groupBy(key).agg(
-        F.max(F.struct("extracted_at", "file_id", "line_no", *payload)).alias("v"),
-        F.sum("versions").alias("versions"))
-    return merged.select(key, *[F.col(f"v.{c}").alias(c) for c in columns
-                                if c not in (key, "versions")], "versions").select(*columns)
-
-
-def _bucket_versions(spark: SparkSession, out_dir: str, below: int | None = None) -> dict[int, int] | None:
-    """The batch that last wrote each bucket; None before the first batch."""
+def combine_versions(rows: DataFrame, key: str = "id") -> DataFrame:
+    """Merge the winners of several runs: the latest version of a key wins,
+    version counts add."""
+    order = ["extracted_at", "file_id", "line_no"]
+    payload = [c for c in rows.columns if c not in (key, *order, "versions")]
+    merged = rows.groupBy(key).agg(F.max(F.struct(*order, *payload)).alias("v"), F.sum("versions").alias("versions"))
+    return merged.select(key, "v.*", "versions").select(*rows.columns)
+
+
+def _runs(spark: SparkSession, out_dir: str, below: int | None = None) -> dict[int, int] | None:
+    """The batches whose runs make up the table, with their levels; None before the first batch."""
     layout = latest_version(spark, os.path.join(out_dir, "layout"), below)
-    return None if layout is None else {r["bucket"]: r["version"] for r in layout.collect()}
+    return None if layout is None else {r["version"]: r["level"] for r in layout.collect()}
 
 
-def _read_buckets(spark: SparkSession, out_dir: str, found: dict[int, int]) -> DataFrame:
-    """The rows of the given buckets, each at its given version."""
-    empty = spark.read.parquet(os.path.join(out_dir, "columns"))
-    paths = [os.path.join(batch_path(os.path.join(out_dir, "current"), version), f"bucket={bucket}")
-             for bucket, version in sorted(found.items())]
-    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+def _read_runs(spark: SparkSession, out_dir: str, found: list[int]) -> DataFrame:
+    return spark.read.parquet(*[batch_path(os.path.join(out_dir, "current"), i) for i in sorted(found)])
 
 
 def upsert_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
-                  clean=validate.silver_tracks, key: str = "id", buckets: int = 64,
+                  clean=validate.silver_tracks, key: str = "id",
                   available_now: bool = True) -> StreamingQuery:
     """Merge valid records of each batch into the current table keyed by `key`.
 
-    The table is cut into `buckets` by key hash. A batch reads and rewrites
-    only the buckets that its records fall into, under
-    `out_dir/current/batch_id=<n>/bucket=<b>`, and then records in
-    `out_dir/layout` which batch holds each bucket's newest version. That
-    record makes the batch visible. `buckets` must stay the same for a table's
-    life; choose it so that one bucket fits a task.
+    The table is kept as a few runs, each with one row per key, under
+    `out_dir/current/batch_id=<n>`. A batch becomes a run of level 0. Once
+    RUNS_PER_LEVEL runs share a level, they are merged into one run of the next
+    level, so a row is rewritten only as often as there are levels, a number
+    that grows with the logarithm of the batches. `out_dir/layout` records the
+    runs that make up the table; that record makes a batch visible.
+    `current_table` merges what keys the runs still share.
 
     A file already merged by an earlier batch is skipped, so replaying a
     delivery changes nothing.
@@ -175,33 +167,31 @@ def upsert_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        done = read_batches(spark, merged_root, below=batch_id)
-        fresh = batch if done is None else batch.join(done.select("file_id"), "file_id", "left_anti")
-        best = versions.latest_version(clean(fresh), files, key).persist()
-        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-        touched = [r["bucket"] for r in best.select(bucket.alias("bucket")).distinct().collect()]
-        layout = _bucket_versions(spark, out_dir, below=batch_id)
-        if layout is None:
-            write_table(best.limit(0), os.path.join(out_dir, "columns"))
-            layout = {}
-        old = {b: layout[b] for b in touched if b in layout}
-        merged = combine_versions(_read_buckets(spark, out_dir, old) if old else None, best, key)
-        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
-         .partitionBy("bucket").parquet(batch_path(os.path.join(out_dir, "current"), batch_id)))
-        write_table(fresh.select("file_id").distinct(), batch_path(merged_root, batch_id))
-        layout.update(dict.fromkeys(touched, batch_id))
-        write_table(spark.createDataFrame(sorted(layout.items()), "bucket int, version long"),
+        done = latest_version(spark, merged_root, below=batch_id)
+        fresh = batch if done is None else batch.join(F.broadcast(done), "file_id", "left_anti")
+        best = versions.latest_version(clean(fresh), files, key)
+        runs = _runs(spark, out_dir, below=batch_id) or {}
+        level, old = 0, []
+        while len(alike := [v for v, at in runs.items() if at == level]) >= RUNS_PER_LEVEL - 1:
+            level, old = level + 1, old + alike
+        if old:
+            best = combine_versions(_read_runs(spark, out_dir, old).unionByName(best), key)
+        write_table(best, batch_path(os.path.join(out_dir, "current"), batch_id))
+        seen = fresh.select("file_id").distinct()
+        write_table((seen if done is None else seen.unionByName(done)).coalesce(1), batch_path(merged_root, batch_id))
+        runs = {v: at for v, at in runs.items() if v not in old} | {batch_id: level}
+        write_table(spark.createDataFrame(sorted(runs.items()), "version long, level int").coalesce(1),
                     batch_path(os.path.join(out_dir, "layout"), batch_id))
-        best.unpersist()
-        batch.unpersist()
     return _start(stream, merge, checkpoint, available_now=available_now)
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The merged table; None before the first batch."""
-    layout = _bucket_versions(spark, out_dir)
-    return None if layout is None else _read_buckets(spark, out_dir, layout)
+def current_table(spark: SparkSession, out_dir: str, key: str = "id") -> DataFrame | None:
+    """The merged table, one row per `key`; None before the first batch."""
+    runs = _runs(spark, out_dir)
+    if runs is None:
+        return None
+    rows = _read_runs(spark, out_dir, list(runs))
+    return rows if len(runs) == 1 else combine_versions(rows, key)
 
 
 # ------------------------------------------------------- decade summary ----
@@ -236,9 +226,6 @@ def day_counts_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpo
     Running counts are versioned under `out_dir/state` (one row per day)."""
     state_root = os.path.join(out_dir, "state")
     allowance = F.make_interval(hours=F.lit(allowance_hours))
-        # A day was emitted by the batch that moved the clock past its allowance.
-        due = F.to_timestamp(F.date_add("day", 1)) + allowance < F.col("clock")
-        partial = partial.withColumn("emitted", F.lit(False))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -251,6 +238,9 @@ def day_counts_stream(stream: DataFrame, files: DataFrame, out_dir: str, checkpo
         partial = recs.groupBy("day").agg(F.count_if(~F.col("late")).alias("on_time_records"),
                                           F.count_if(F.col("late")).alias("late_records"),
                                           F.max("delivered_at").alias("clock"))
+        # A day was emitted by the batch that moved the clock past its allowance.
+        due = F.to_timestamp(F.date_add("day", 1)) + allowance < F.col("clock")
+        partial = partial.withColumn("emitted", F.lit(False))
         prev = latest_version(spark, state_root, below=batch_id)
         both = partial if prev is None else (
             prev.select("day", "on_time_records", "late_records", "clock", due.alias("emitted")).unionByName(partial))
