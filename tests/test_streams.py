@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from groovelake.operators import validate
 from groovelake.sources.feeds import ARTIST_COLUMNS
 from groovelake.streaming import deliveries as S
 
@@ -41,3 +42,16 @@ def test_days_are_emitted_once_over_many_batches(spark, backlog, tmp_path):
     emitted = S.read_batches(spark, os.path.join(out, "emitted")).orderBy("day").collect()
     # The last delivery arrives on day 9 at 5:00, 72 hours after the end of day 5 and before that of day 6.
     assert [(r["day"].day, r["on_time_records"]) for r in emitted] == [(d, 3) for d in range(1, 6)]
+
+
+def test_upserts_over_many_batches_keep_few_runs(spark, backlog, tmp_path):
+    landing, files = backlog
+    out = str(tmp_path / "out")
+    stream = S.delivery_stream(spark, landing, ARTIST_COLUMNS, files_per_batch=1)
+    S.upsert_stream(stream, files, out, str(tmp_path / "ckpt"), clean=validate.silver_artists).awaitTermination()
+    # Two merged runs of four deliveries each, and the last delivery.
+    assert S.latest_version(spark, os.path.join(out, "layout")).count() == 3
+    got = {r["id"]: (r["file_id"], r["versions"]) for r in S.current_table(spark, out).collect()}
+    want = {"all": (FILES - 1, FILES)} | {f"own{i}": (i, 1) for i in range(FILES)}
+    want |= {f"pair{i // 2}": (i, 1 + i % 2) for i in range(FILES)}
+    assert got == want
