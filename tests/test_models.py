@@ -192,3 +192,12 @@ def test_near_duplicates_match_python_normalisation(spark, small_dir):
     got = {r.id: (r.group_title, r.main_artist_id, r.group_size)
            for r in jobs.near_duplicate_tracks(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_jobs_move_only_the_columns_they_need(spark, small_dir):
+    """Latest versions are picked without the columns that nobody reads, in one shuffle."""
+    plan = jobs.current_tracks(spark, small_dir, columns=["popularity"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1 and "id_artists" not in plan.split("hashpartitioning(")[0]
+    narrow = jobs.current_tracks(spark, small_dir, columns=["popularity"])
+    full = jobs.current_tracks(spark, small_dir).select(*narrow.columns)
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect()))
