@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from groovelake.operators.joins import BROADCAST_MAX_ROWS
 from groovelake.session import Scratch
 
 
@@ -27,15 +26,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, precisi
     weights, and otherwise, or from a node without edges, goes to any node.
     Returns (node, rank), each within `precision` of its exact value in
     relative terms. Each round is one join and one aggregate, written to the
-    shared folder, so a lost executor costs no more than its round.
+    shared folder, so a lost executor costs no more than its round. Nothing that
+    grows with the graph passes through the driver: edges stay dealt by their
+    source, and the ranks, keyed by short numbers, are shuffled to them.
     """
-    scratch = Scratch(nodes.sparkSession)
-    nodes = scratch.store(nodes.toDF("node"), "rank-nodes")
-    both = edges.select(F.col("a").alias("source"), F.col("b").alias("node"), "weight").union(edges.select("b", "a", "weight"))
-    both = scratch.store(both, "rank-edges")
+    spark = nodes.sparkSession
+    scratch = Scratch(spark)
+    named = scratch.store(nodes.toDF("name").withColumn("node", F.monotonically_increasing_id()), "rank-nodes")
+    ends = [named.select(F.col("name").alias(end), F.col("node").alias(number)) for end, number in (("a", "source"), ("b", "node"))]
+    numbered = scratch.store(edges.join(ends[0], "a").join(ends[1], "b").select("source", "node", "weight"), "rank-pairs")
+    both = numbered.union(numbered.select("node", "source", "weight"))
+    both = both.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source").persist()
     state = both.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     state = scratch.store(state, "rank-degrees")
-    total, linked = nodes.count(), state.agg(F.sum("degree").alias("degree"), F.count(F.lit(1)).alias("nodes")).first()
+    total, linked = named.count(), state.agg(F.sum("degree").alias("degree"), F.count(F.lit(1)).alias("nodes")).first()
     # What any node gets from jumps, and all that a node without edges has.
     base = (1 - damping) / (total - damping * (total - linked.nodes) or 1)
     ranks = state.select("node", F.col("degree").alias("rank"))
@@ -44,12 +48,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, precisi
         state = state.select("node", "degree", F.lit(0.0).alias("before"), (base + spread * F.col("degree")).alias("rank"))
         # A round's step: the plain one first, then ever closer to the best constant one.
         factor = 1.0
-        small = F.broadcast if linked.nodes <= BROADCAST_MAX_ROWS else lambda ranks: ranks
         while True:
             shares = state.select(F.col("node").alias("source"), (F.col("rank") / F.col("degree")).alias("share"))
-            received = (both.join(small(shares), "source").groupBy("node").agg(F.sum(F.col("share") * F.col("weight")).alias("received")))
+            received = (both.join(shares.hint("shuffle_hash"), "source").groupBy("node").agg(F.sum(F.col("share") * F.col("weight")).alias("received")))
             residual = base + damping * F.col("received") - F.col("rank")
-            moved = received.join(small(state), "node").select(
+            moved = received.join(state.hint("shuffle_hash"), "node").select(
                 "node", "degree", F.col("rank").alias("before"),
                 (factor * (residual + F.col("rank") - F.col("before")) + F.col("before")).alias("rank"),
                 (F.abs(residual) / F.col("degree")).alias("off"), (F.col("degree") / F.col("rank")).alias("scale"))
@@ -60,4 +63,5 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, precisi
                 ranks = state.select("node", F.col("before").alias("rank"))
                 break
             factor = 1 / (1 - damping**2 / 2) if factor == 1.0 else 1 / (1 - damping**2 * factor / 4)
-    return nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(base)).alias("rank"))
+    both.unpersist()
+    return named.join(ranks, "node", "left").select(F.col("name").alias("node"), F.coalesce("rank", F.lit(base)).alias("rank"))

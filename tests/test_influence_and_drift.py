@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from groovelake import jobs
+from groovelake.operators import influence
 from groovelake.operators.drift import delivery_feature_drift
 from groovelake.operators.influence import page_rank
 
@@ -67,3 +68,12 @@ def test_drift_with_ties_and_missing_values(spark):
     at = np.concatenate([a, b])
     apart = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
     assert found == {3: (None, 300, None), 1: (3, 211, pytest.approx(apart, abs=1e-15)), 2: (1, 0, None), 7: (2, 1, None), 8: (7, 4, 0.75)}
+
+
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(influence.F, "broadcast", lambda df: pytest.fail("ranks grow with the graph"))
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], "a string, b string, weight int")
+    ranks = {r["node"]: r["rank"] for r in influence.page_rank(nodes, edges).collect()}
+    assert sum(ranks.values()) == pytest.approx(1, abs=1e-4)
+    assert ranks["b"] > ranks["a"] == pytest.approx(ranks["c"]) and min(ranks, key=ranks.get) == "d"
