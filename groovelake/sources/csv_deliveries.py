@@ -48,10 +48,13 @@ def write_deliveries(records: DataFrame, files: DataFrame, entity: str, columns:
     its header line, then each (file_id, line_no) once in line order."""
     headers = (files.where(F.col("entity") == entity)
                .select("file_id", F.split("header", ",").alias("cols")))
-    values = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
-                               F.array(*[F.col(c) for c in columns]))
-    line = F.concat_ws(",", F.transform("cols", lambda c: csv_field(F.try_element_at(values, c))))
-    body = (join_dimension(records.dropDuplicates(["file_id", "line_no"]), headers, "file_id")
+    # Where each of the file's columns stands among `columns`; unknown ones have no field.
+    order = F.transform("cols", lambda c: F.array_position(F.array(*[F.lit(n) for n in columns]), c).cast("int") - 1)
+    # One shuffle by file serves the removal of copies and the writing.
+    dealt = records.repartition("file_id").dropDuplicates(["file_id", "line_no"])
+    fields = dealt.select("file_id", "line_no", F.array(*[csv_field(F.col(c)) for c in columns]).alias("fields"))
+    line = F.concat_ws(",", F.transform("order", lambda i: F.coalesce(F.get("fields", i), F.lit(""))))
+    body = (join_dimension(fields, headers.select("file_id", order.alias("order")), "file_id")
             .select("file_id", "line_no", line.alias("value")))
     head = headers.select("file_id", F.lit(0).cast("bigint").alias("line_no"),
                           F.concat_ws(",", F.transform("cols", csv_field)).alias("value"))
@@ -76,10 +79,9 @@ def read_deliveries(spark: SparkSession, path: str, files: DataFrame, columns: l
     positional = [f"_c{i}" for i in range(width)]
     rows = (spark.read.schema(string_schema(positional)).options(**CSV_READ_OPTIONS).csv(path)
             .withColumn("file_id", F.col("file_id").cast("bigint")))
-    pairs = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.array(*positional).alias("v")),
-                     lambda p: p["k"].isNotNull())
-    named = join_dimension(rows, headers, "file_id").withColumn("_row", F.map_from_entries(pairs))
-    return (named.select(*[F.try_element_at("_row", F.lit(c)).alias(c) for c in columns], "file_id")
+    places = headers.select("file_id", F.array(*[F.array_position("_names", c).cast("int") - 1 for c in columns]).alias("_places"))
+    named = join_dimension(rows.select("file_id", F.array(*positional).alias("_row")), places, "file_id")
+    return (named.select(*[F.get("_row", F.get("_places", F.lit(i))).alias(c) for i, c in enumerate(columns)], "file_id")
             .select(*[empty_as_null(c) for c in columns], "file_id"))
 
 
