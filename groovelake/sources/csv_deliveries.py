@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.operators.joins import join_dimension
-from groovelake.sources.feeds import empty_as_null, read_csv, string_schema
+from groovelake.sources.feeds import read_csv, string_schema
 
 # Reader options of the delivery dialect.
 CSV_READ_OPTIONS = {
@@ -50,18 +50,19 @@ def write_deliveries(records: DataFrame, files: DataFrame, entity: str, columns:
                .select("file_id", F.split("header", ",").alias("cols")))
     # Where each of the file's columns stands among `columns`; unknown ones have no field.
     order = F.transform("cols", lambda c: F.array_position(F.array(*[F.lit(n) for n in columns]), c).cast("int") - 1)
-    # One shuffle by file serves the removal of copies and the writing.
-    dealt = records.repartition("file_id").dropDuplicates(["file_id", "line_no"])
-    fields = dealt.select("file_id", "line_no", F.array(*[csv_field(F.col(c)) for c in columns]).alias("fields"))
-    line = F.concat_ws(",", F.transform("order", lambda i: F.coalesce(F.get("fields", i), F.lit(""))))
+    # Both steps go over arrays: spelled out for each column, the generated code is too long for the JVM to compile.
+    fields = records.select("file_id", "line_no", F.transform(F.array(*columns), csv_field).alias("fields"))
+    line = F.array_join(F.transform("order", lambda i: F.coalesce(F.get("fields", i), F.lit(""))), ",")
     body = (join_dimension(fields, headers.select("file_id", order.alias("order")), "file_id")
-            .select("file_id", "line_no", line.alias("value")))
-    head = headers.select("file_id", F.lit(0).cast("bigint").alias("line_no"),
-                          F.concat_ws(",", F.transform("cols", csv_field)).alias("value"))
+            .select("file_id", F.lit(1).alias("is_record"), "line_no", line.alias("value")))
+    head = headers.select("file_id", F.lit(0).alias("is_record"), F.lit(0).cast("bigint").alias("line_no"),
+                          F.array_join(F.transform("cols", csv_field), ",").alias("value"))
+    # Finished lines are shuffled once, by file, for the removal of copies, the order and the writing.
     (body.unionByName(head)
      .repartition("file_id")
-     .sortWithinPartitions("file_id", "line_no")
-     .drop("line_no")
+     .dropDuplicates(["file_id", "is_record", "line_no"])
+     .sortWithinPartitions("file_id", "is_record", "line_no")
+     .select("file_id", "value")
      .write.mode("overwrite").partitionBy("file_id").text(out_dir))
 
 
@@ -81,8 +82,9 @@ def read_deliveries(spark: SparkSession, path: str, files: DataFrame, columns: l
             .withColumn("file_id", F.col("file_id").cast("bigint")))
     places = headers.select("file_id", F.array(*[F.array_position("_names", c).cast("int") - 1 for c in columns]).alias("_places"))
     named = join_dimension(rows.select("file_id", F.array(*positional).alias("_row")), places, "file_id")
-    return (named.select(*[F.get("_row", F.get("_places", F.lit(i))).alias(c) for i, c in enumerate(columns)], "file_id")
-            .select(*[empty_as_null(c) for c in columns], "file_id"))
+    found = F.transform(F.transform("_places", lambda i: F.get("_row", i)), lambda v: F.when(v != "", v))
+    return (named.select(found.alias("_found"), "file_id")
+            .select(*[F.get("_found", F.lit(i)).alias(c) for i, c in enumerate(columns)], "file_id"))
 
 
 def scan_inferred(records: DataFrame, path: str) -> DataFrame:
