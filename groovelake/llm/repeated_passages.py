@@ -19,6 +19,7 @@ that a repeated window covers is removed; the first occurrence stays.
 from __future__ import annotations
 
 from itertools import compress
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -139,7 +140,7 @@ def _located(words: np.ndarray, at: np.ndarray, phrase: int) -> np.ndarray:
     for a in at.tolist():
         automaton.add_word(text[a:a + phrase], 1)
     automaton.make_automaton()
-    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - (phrase - 1)
+    return np.fromiter(map(itemgetter(0), automaton.iter(text)), np.int64) - (phrase - 1)
 
 
 def _windows(width: int, phrase: int):
