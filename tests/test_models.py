@@ -201,3 +201,21 @@ def test_jobs_move_only_the_columns_they_need(spark, small_dir):
     narrow = jobs.current_tracks(spark, small_dir, columns=["popularity"])
     full = jobs.current_tracks(spark, small_dir).select(*narrow.columns)
     assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_late_cluster_rounds_read_only_unsettled_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = np.vstack([rng.normal(c, 1.0, (1500, 2)) for c in ((0, 0), (2.5, 0), (0, 2.5), (3, 3))])
+    data = spark.createDataFrame(points.tolist(), "x double, y double")
+    read, plain = [], ml._cluster_sums
+    monkeypatch.setattr(ml, "_cluster_sums", lambda rows, *rest: read.append(plain(rows, *rest)) or read[-1])
+    found = np.array(ml.lloyd_centroids(data, points[:4].tolist(), 4))
+    expected = points[:4]
+    while True:
+        nearest = ((points[:, None] - expected) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([points[nearest == i].mean(axis=0) for i in range(4)])
+        if np.abs(means - expected).max() < 1e-12:
+            break
+        expected = means
+    assert np.abs(found - expected).max() < 1e-9
+    assert min(sums[:, :, 0].sum() for sums in read) < len(points) / 2
