@@ -9,7 +9,7 @@ that a repeated window covers is removed; the first occurrence stays.
    corpus can't lie in a repeated window and are dropped.
 2. Documents are dealt into shards of bounded size. Each shard compiles the
    recurring phrases that it holds into an Aho-Corasick automaton, in which a
-   word is one letter, and streams its documents through it. This locates every
+   word is two letters, and streams its documents through it. This locates every
    occurrence, and with it every window that can be repeated.
 3. Windows are compared by 96-bit hashes, first within their shard, where all
    but the first are settled at once, then across shards. A passage that many
@@ -34,8 +34,6 @@ WIDTH, PHRASE = 20, 8
 SHARD_BYTES = 8 << 20
 _U = np.uint64
 _AS_IS = np.arange(256, dtype=np.uint8)
-# Letters of the automata: code points from 1 up to the last one.
-_LETTERS = 0x10FFFF
 _BASES = (_U(0xD6E8FEB86659FD93), _U(0xA0761D6478BD642F))
 _PHRASES = "phrase long, shard int, at int, again boolean"
 _WINDOWS = "window long, rest int, doc_id long, shard int, at int, length int"
@@ -130,17 +128,25 @@ def _phrases(width: int, phrase: int):
     return run
 
 
+def _spelled(words: np.ndarray, letters: np.ndarray) -> str:
+    """`words` with two letters for each, so that no state of an automaton has
+    more than about the square root of all words to choose from. First and second
+    letters differ, and words outside `letters` (sorted) share one spelling."""
+    code = np.searchsorted(letters, words)
+    code[letters[np.minimum(code, len(letters) - 1)] != words] = len(letters)
+    base = int(len(letters) ** 0.5) + 1
+    pairs = np.stack([code // base + 1, code % base + base + 2], axis=1)
+    return pairs.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def _located(words: np.ndarray, at: np.ndarray, phrase: int) -> np.ndarray:
     """Where the phrases that begin at the places `at` occur, by one automaton."""
-    letters = np.unique(words[at[:, None] + np.arange(phrase)])
-    code = np.minimum(np.searchsorted(letters, words), len(letters) - 1)
-    code = np.where(letters[code] == words, code % _LETTERS + 1, 0)
-    text = code.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    text = _spelled(words, np.unique(words[at[:, None] + np.arange(phrase)]))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for a in at.tolist():
-        automaton.add_word(text[a:a + phrase], 1)
+    for a in (2 * at).tolist():
+        automaton.add_word(text[a:a + 2 * phrase], 1)
     automaton.make_automaton()
-    return np.fromiter(map(itemgetter(0), automaton.iter(text)), np.int64) - (phrase - 1)
+    return np.fromiter(map(itemgetter(0), automaton.iter(text)), np.int64) // 2 - (phrase - 1)
 
 
 def _windows(width: int, phrase: int):

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from groovelake.llm.repeated_passages import remove_repeated_passages
+from groovelake.llm.repeated_passages import _spelled, remove_repeated_passages
 
 SPLIT = re.compile("[^\x20\x09-\x0D]+")
 
@@ -52,3 +53,12 @@ def test_repeated_and_missing_ids(frame):
     found = sorted((r.doc_id or 99, r.n_removed) for r in remove_repeated_passages(frame(rows)).collect())
     assert found == [(3, 0), (7, 0), (7, 30), (99, 30), (99, 30)]
     assert remove_repeated_passages(frame(rows).limit(0)).count() == 0
+
+
+def test_automata_choose_among_few_letters():
+    letters = np.arange(1, 20_001, 2, dtype=np.uint64)
+    text = _spelled(np.concatenate([letters, [np.uint64(0), np.uint64(4), np.uint64(30_000)]]), letters)
+    words = [text[i:i + 2] for i in range(0, len(text), 2)]
+    assert len(set(words)) == 10_001 and len(set(words[-3:])) == 1
+    first, second = set(text[::2]), set(text[1::2])
+    assert not first & second and max(len(first), len(second)) <= 101
