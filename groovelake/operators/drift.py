@@ -9,24 +9,26 @@ from groovelake.operators.joins import join_dimension
 from groovelake.operators.validate import AUDIO_FEATURES, SILVER_TRACKS_SQL
 from groovelake.session import materialize
 
+# Records that one task compares, on average, and lines of a file that stay together.
+TASK_RECORDS, BLOCK_LINES = 1 << 16, 1 << 14
 
-def running_counts(counts: DataFrame, group: list[str], value: str, measures: list[str]) -> DataFrame:
+
+def running_counts(counts: DataFrame, group: list[str], value: str, measures: list[str], tasks: int) -> DataFrame:
     """Add `up_to_<measure>` and `all_<measure>`: sums over the group's rows at
-    or below this row's `value`, which is distinct within the group, and over
-    the whole group.
+    or below this row's `value`, and over the whole group.
 
-    Rows are range-partitioned and summed within their partition; what lies
-    before a partition comes from one row per partition and group. No task
-    has to hold a whole group.
+    Rows are range-partitioned over `tasks` and summed within their partition;
+    what lies before a partition comes from one row per partition and group. No
+    task has to hold a whole group.
     """
-    parts = materialize(counts.repartitionByRange(*group, value).withColumn("part", F.spark_partition_id()), "ranges")
+    parts = materialize(counts.repartitionByRange(tasks, *group, value).withColumn("part", F.spark_partition_id()), "ranges")
     inside = Window.partitionBy("part", *group).orderBy(value)
     across = Window.partitionBy(*group)
     earlier = across.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = parts.groupBy("part", *group).agg(*[F.sum(m).alias(m) for m in measures]).select(
         "part", *group, *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"before_{m}") for m in measures],
         *[F.sum(m).over(across).alias(f"all_{m}") for m in measures])
-    summed = parts.withColumns({f"up_to_{m}": F.sum(m).over(inside) for m in measures})
+    summed = parts.repartition(tasks, "part", *group).withColumns({f"up_to_{m}": F.sum(m).over(inside) for m in measures})
     return (join_dimension(summed, sums, ["part", *group])
             .withColumns({f"up_to_{m}": F.col(f"up_to_{m}") + F.col(f"before_{m}") for m in measures})
             .drop("part", *[f"before_{m}" for m in measures]))
@@ -41,22 +43,28 @@ def delivery_feature_drift(silver: DataFrame, files: DataFrame, features: list[s
     NaN), ks_statistic, the largest difference between the two deliveries'
     shares of values at or below any x. It is NULL when one of them has none.
     """
-    records = silver.select("file_id", "line_no", *features).dropDuplicates(["file_id", "line_no"])
     known = files.select("file_id", "extracted_at")
     order = Window.orderBy("extracted_at", "file_id")  # one row per file
     deliveries = materialize(
-        known.join(silver.select("file_id").distinct(), "file_id", "left_semi")
+        known.join(silver.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")), "file_id")
         .withColumns({"previous_file_id": F.lag("file_id").over(order), "next_file_id": F.lead("file_id").over(order)}), "deliveries")
-    values = (records.unpivot("file_id", features, "feature", "value").where("value is not null and not isnan(value)")
-              .groupBy("file_id", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    tasks = 1 + (deliveries.agg(F.sum("records")).first()[0] or 0) // TASK_RECORDS
+    # Blocks of lines are dealt out once. Loads of the same line share a block, so each task
+    # drops repeated ones and counts the values of its blocks by itself.
+    block = ["file_id", "next_file_id", "block"]
+    records = (join_dimension(silver.select("file_id", "line_no", *features), deliveries.select("file_id", "next_file_id"), "file_id")
+               .withColumn("block", F.expr(f"line_no div {BLOCK_LINES}")).repartition(tasks, *block).dropDuplicates([*block, "line_no"]))
+    # Unlike unpivot, explode keeps the dealing.
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    values = materialize(
+        records.select(*block, each.alias("each")).select(*block, "each.*").where("value is not null and not isnan(value)")
+        .groupBy(*block, "feature", "value").agg(F.count(F.lit(1)).alias("n")), "values")
     # Every value counts for its own delivery and for the comparison of the next one.
-    sides = F.array(F.struct("file_id", F.col("n").alias("now"), F.lit(0).alias("earlier")),
-                    F.struct(F.col("next_file_id").alias("file_id"), F.lit(0).alias("now"), F.col("n").alias("earlier")))
-    compared = (join_dimension(values, deliveries.select("file_id", "next_file_id"), "file_id")
-                .select("feature", "value", F.explode(sides).alias("side")).select("feature", "value", "side.*")
-                .where("file_id is not null").groupBy("file_id", "feature", "value")
-                .agg(F.sum("now").alias("now"), F.sum("earlier").alias("earlier")))
-    shares = running_counts(compared, ["file_id", "feature"], "value", ["now", "earlier"])
+    sides = F.array(F.struct("file_id", F.col("n").alias("now"), F.lit(0).cast("long").alias("earlier")),
+                    F.struct(F.col("next_file_id").alias("file_id"), F.lit(0).cast("long").alias("now"), F.col("n").alias("earlier")))
+    compared = (values.select("feature", "value", F.explode(sides).alias("side")).select("feature", "value", "side.*")
+                .where("file_id is not null"))
+    shares = running_counts(compared, ["file_id", "feature"], "value", ["now", "earlier"], tasks)
     apart = F.abs(F.try_divide("up_to_now", "all_now") - F.try_divide("up_to_earlier", "all_earlier"))
     found = shares.groupBy("file_id", "feature").agg(F.max("all_now").alias("sample_size"), F.max(apart).alias("ks_statistic"))
     rows = deliveries.select("file_id", "previous_file_id", F.explode(F.array(*map(F.lit, features))).alias("feature"))

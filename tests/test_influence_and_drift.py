@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from groovelake import jobs
-from groovelake.operators import influence
+from groovelake.operators import drift, influence
 from groovelake.operators.drift import delivery_feature_drift
 from groovelake.operators.influence import page_rank
 
@@ -70,6 +70,18 @@ def test_drift_with_ties_and_missing_values(spark):
     assert found == {3: (None, 300, None), 1: (3, 211, pytest.approx(apart, abs=1e-15)), 2: (1, 0, None), 7: (2, 1, None), 8: (7, 4, 0.75)}
 
 
+def test_drift_is_dealt_over_tasks_by_its_records(spark, monkeypatch):
+    monkeypatch.setattr(drift, "TASK_RECORDS", 40)
+    monkeypatch.setattr(drift, "BLOCK_LINES", 16)
+    dealt, deal = [], drift.running_counts
+    monkeypatch.setattr(drift, "running_counts", lambda *a: dealt.append(a[-1]) or deal(*a))
+    rows = [(f, i, float(i % 7 + f)) for f in (1, 2) for i in range(200)]
+    silver = spark.createDataFrame(rows + rows[150:250], "file_id long, line_no long, tempo double")
+    files = spark.createDataFrame([(f, dt.datetime(2025, 1, f)) for f in (1, 2)], "file_id long, extracted_at timestamp")
+    found = {r.file_id: (r.sample_size, r.ks_statistic) for r in delivery_feature_drift(silver, files, ["tempo"]).collect()}
+    assert found == {1: (200, None), 2: (200, pytest.approx(29 / 200, abs=1e-15))} and dealt == [13]
+
+
 def test_ranks_are_never_broadcast(spark, monkeypatch):
     monkeypatch.setattr(influence.F, "broadcast", lambda df: pytest.fail("ranks grow with the graph"))
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
