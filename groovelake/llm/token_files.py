@@ -9,9 +9,11 @@ executors are lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ from groovelake.session import scratch_path
 
 # A segment is closed once it holds this many ids.
 SEGMENT_IDS = 4_000_000
-_BATCH_DOCS = 128
+# Texts are encoded together until they fill this many bytes.
+_BATCH_BYTES = 4_000_000
+# New words cost most of the time, and later segments repeat those of earlier ones.
+_MEMORY_WORDS = 1_000_000
 _SEGMENT = "part long, segment long, doc_ids array<long>, lengths array<long>, n_ids long, payload binary"
 
 
@@ -31,7 +36,7 @@ def _segments(tokenizer: str, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, _MEMORY_WORDS).encode
         docs: list = []
         coded: list[bytes] = []
         held = 0
@@ -44,8 +49,10 @@ def _segments(tokenizer: str, end_id: int):
                 "payload": pa.array([encode_ids(ids)], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, _BATCH_DOCS):
-                rows = batch.slice(at, _BATCH_DOCS)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            filled = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _BATCH_BYTES)) + 1
+            for at, stop in pairwise([0, *filled.tolist(), batch.num_rows]):
+                rows = batch.slice(at, stop - at)
                 new = [c + end for c in encode(rows.column("text").to_pylist())]
                 docs += rows.column("doc_id").to_pylist()
                 coded += new
